@@ -24,19 +24,6 @@ MAX_ENTRIES_PER_PART = 10_000
 COMMENTS_DISABLED = "commentsDisabled"
 
 
-def distinct_page_items(pages: DataFrame) -> DataFrame:
-    """Per distinct page: its key and item count.
-
-    Identical re-deliveries share the page key and content, so pages are
-    de-duplicated on the key plus two independent fingerprints of the content;
-    only these narrow columns are shuffled, never the items themselves.
-    """
-    content = [F.col("items"), F.col("error")]
-    return (pages.select(*PAGE_KEY, F.coalesce(F.size("items"), F.lit(0)).alias("n_items"),
-                         F.xxhash64(*content).alias("_fp1"), F.hash(*content).alias("_fp2"))
-            .dropDuplicates([*PAGE_KEY, "_fp1", "_fp2"]))
-
-
 def _first_reason(error: Column) -> Column:
     return F.get(error["errors"], 0)["reason"]
 
@@ -68,45 +55,81 @@ def triage_comment_errors(thread_pages: DataFrame) -> DataFrame:
                       F.when(F.col("any_failed"), "failed").otherwise("skipped").alias("outcome"))
 
 
-def harvest_outcomes(channel_pages: DataFrame, playlist_pages: DataFrame,
-                     video_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:
-    """One row per harvest: accepted, the first reason it is not, and item counts.
+def page_facts(pages: DataFrame, kind: str) -> DataFrame:
+    """Narrow per-page facts for judging harvests; ``kind`` names the page table.
+
+    ``channel_ok``: a channel page whose first item has an id and an uploads
+    playlist. ``comment_error``: a thread page with an error other than comments
+    disabled. ``missing_field``: a video page with an item lacking id, view
+    count or every thumbnail. The two fingerprints identify the page content,
+    so re-deliveries can be removed without moving the items.
+    """
+    first = F.get(F.col("items"), 0)
+    no = F.lit(None).cast("boolean")
+    channel_ok = no
+    comment_error = no
+    missing_field = no
+    if kind == "channel_pages":
+        channel_ok = F.coalesce(
+            first["id"].isNotNull()
+            & first["contentDetails"]["relatedPlaylists"]["uploads"].isNotNull(), F.lit(False))
+    elif kind == "thread_pages":
+        comment_error = F.col("error").isNotNull() & _is_failed(F.col("error"))
+    elif kind == "video_pages":
+        missing_field = F.coalesce(F.exists("items", lambda i: (
+            i["id"].isNull() | i["statistics"]["viewCount"].isNull()
+            | thumbnail_url(i["snippet"]["thumbnails"]).isNull())), F.lit(False))
+    content = [F.col("items"), F.col("error")]
+    return pages.select(
+        F.lit(kind).alias("kind"), *PAGE_KEY,
+        F.xxhash64(*content).alias("fp1"), F.hash(*content).alias("fp2"),
+        channel_ok.alias("channel_ok"), comment_error.alias("comment_error"),
+        missing_field.alias("missing_field"),
+        F.coalesce(F.size("items"), F.lit(0)).alias("n_items"))
+
+
+def outcomes_from_facts(facts: DataFrame) -> DataFrame:
+    """Judge every harvest that has a channel page, from the page facts of all four tables.
 
     Reasons in order: 'unknown_channel' (no usable channel item), 'comment_error'
     (a thread error other than comments disabled), 'missing_field' (a video item
-    without id, view count or any thumbnail).
+    without id, view count or any thumbnail). Item counts are over distinct
+    pages, whatever the outcome.
     """
-    first = F.get(F.col("items"), 0)
-    channel = channel_pages.groupBy(*HARVEST).agg(
-        F.max(F.coalesce(first["id"].isNotNull()
-                         & first["contentDetails"]["relatedPlaylists"]["uploads"].isNotNull(),
-                         F.lit(False))).alias("channel_ok"))
-
-    comment_errors = (thread_pages.filter(F.col("error").isNotNull())
-                      .groupBy(*HARVEST).agg(F.max(_is_failed(F.col("error"))).alias("comment_error")))
-
-    item = F.col("item")
-    bad_video = (item["id"].isNull() | item["statistics"]["viewCount"].isNull()
-                 | thumbnail_url(item["snippet"]["thumbnails"]).isNull())
-    missing = (video_pages.select(*HARVEST, F.explode("items").alias("item"))
-               .groupBy(*HARVEST).agg(F.max(bad_video).alias("missing_field")))
-
-    def counts(pages: DataFrame, name: str) -> DataFrame:
-        return (distinct_page_items(pages).groupBy(*HARVEST)
-                .agg(F.sum("n_items").alias(name)))
-
-    out = (channel
-           .join(comment_errors, HARVEST, "left")
-           .join(missing, HARVEST, "left")
-           .join(counts(video_pages, "n_videos"), HARVEST, "left")
-           .join(counts(thread_pages, "n_comments"), HARVEST, "left"))
-    reason = (F.when(~F.col("channel_ok"), "unknown_channel")
-              .when(F.coalesce(F.col("comment_error"), F.lit(False)), "comment_error")
-              .when(F.coalesce(F.col("missing_field"), F.lit(False)), "missing_field"))
-    return out.select(
-        *HARVEST, reason.isNull().alias("accepted"), reason.alias("reason"),
-        F.coalesce(F.col("n_videos"), F.lit(0).cast("bigint")).alias("n_videos"),
-        F.coalesce(F.col("n_comments"), F.lit(0).cast("bigint")).alias("n_comments"))
+    distinct = facts.dropDuplicates(["kind", *PAGE_KEY, "fp1", "fp2"])
+    kind = F.col("kind")
+
+    def items_of(k: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind == k, F.col("n_items"))), F.lit(0)).cast("bigint")
+
+    agg = distinct.groupBy(*HARVEST).agg(
+        F.max(kind == "channel_pages").alias("_has_channel"),
+        F.coalesce(F.max("channel_ok"), F.lit(False)).alias("_channel_ok"),
+        F.coalesce(F.max("comment_error"), F.lit(False)).alias("_comment_error"),
+        F.coalesce(F.max("missing_field"), F.lit(False)).alias("_missing"),
+        items_of("video_pages").alias("n_videos"),
+        items_of("thread_pages").alias("n_comments"))
+    reason = (F.when(~F.col("_channel_ok"), "unknown_channel")
+              .when(F.col("_comment_error"), "comment_error")
+              .when(F.col("_missing"), "missing_field"))
+    return (agg.filter(F.col("_has_channel"))
+            .select(*HARVEST, reason.isNull().alias("accepted"), reason.alias("reason"),
+                    "n_videos", "n_comments"))
+
+
+def all_page_facts(channel_pages: DataFrame, playlist_pages: DataFrame,
+                   video_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:
+    return (page_facts(channel_pages, "channel_pages")
+            .unionByName(page_facts(playlist_pages, "playlist_pages"))
+            .unionByName(page_facts(video_pages, "video_pages"))
+            .unionByName(page_facts(thread_pages, "thread_pages")))
+
+
+def harvest_outcomes(channel_pages: DataFrame, playlist_pages: DataFrame,
+                     video_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:
+    """One row per harvest: accepted, the first reason it is not, and item counts."""
+    return outcomes_from_facts(all_page_facts(channel_pages, playlist_pages, video_pages,
+                                              thread_pages))
 
 
 def latest_good_harvest(outcomes: DataFrame) -> DataFrame:
