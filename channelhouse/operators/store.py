@@ -129,3 +129,67 @@ def refresh_changes(store: DataFrame, current: DataFrame, harvest_videos: DataFr
               .otherwise("kept"))
     return j.select("channel_id", "video_id", change.alias("change"), "views_before",
                     "views_after")
+
+
+def request_outcomes(requests: DataFrame, store: DataFrame, current: DataFrame,
+                     harvested: DataFrame, doc_names: DataFrame) -> DataFrame:
+    """What each logged request does, one row per request.
+
+    add: 'refreshed' (stored, with a current harvest), 'inserted' (new, with a
+    current harvest), 'rejected' (harvested, none accepted) or 'unknown' (never
+    harvested). delete: 'deleted' with the channels its exact name matches in
+    ``doc_names`` (stored or freshly harvested documents), else 'no_match'.
+    """
+    stored_ids = store.select(F.col("channel_id").alias("_s")).distinct()
+    cur_ids = current.select(F.col("channel_id").alias("_c"))
+    hv_ids = harvested.select(F.col("channel_id").alias("_h")).distinct()
+    adds = (requests.filter(F.col("action") == "add")
+            .join(stored_ids, F.col("channel_id") == F.col("_s"), "left")
+            .join(cur_ids, F.col("channel_id") == F.col("_c"), "left")
+            .join(hv_ids, F.col("channel_id") == F.col("_h"), "left")
+            .select("request_id", "requested_at", "action", "channel_id", "channel_name",
+                    F.when(F.col("_c").isNotNull() & F.col("_s").isNotNull(), "refreshed")
+                    .when(F.col("_c").isNotNull(), "inserted")
+                    .when(F.col("_h").isNotNull(), "rejected")
+                    .otherwise("unknown").alias("outcome"),
+                    F.lit(None).cast("bigint").alias("channels_matched")))
+    matched = (requests.filter(F.col("action") == "delete")
+               .select("request_id", "channel_name").join(doc_names, "channel_name", "left")
+               .groupBy("request_id").agg(F.countDistinct(F.col("channel_id")).alias("_m")))
+    deletes = (requests.filter(F.col("action") == "delete").join(matched, "request_id", "left")
+               .select("request_id", "requested_at", "action", "channel_id", "channel_name",
+                       F.when(F.col("_m") > 0, "deleted").otherwise("no_match").alias("outcome"),
+                       F.coalesce(F.col("_m"), F.lit(0)).cast("bigint").alias("channels_matched")))
+    other = (requests.filter(~F.col("action").isin("add", "delete"))
+             .select("request_id", "requested_at", "action", "channel_id", "channel_name",
+                     F.lit("ignored").alias("outcome"),
+                     F.lit(None).cast("bigint").alias("channels_matched")))
+    return adds.unionByName(deletes).unionByName(other)
+
+
+def apply_requests(requests: DataFrame, store: DataFrame, current: DataFrame,
+                   harvest_docs: DataFrame, doc_names: DataFrame) -> DataFrame:
+    """The store after carrying out the request log in order.
+
+    Per channel only its last request counts (ordered by requested_at, then
+    request_id): a last add with a current harvest installs that harvest's
+    document; a last delete removes the channel; a stored channel with no
+    delete and no fresh harvest is kept as it is. Computed with per-channel
+    aggregates, so the log is never walked row by row.
+    """
+    order = F.struct("requested_at", "request_id")
+    adds = (requests.filter(F.col("action") == "add").groupBy("channel_id")
+            .agg(F.max(order).alias("_add")))
+    dels = (requests.filter(F.col("action") == "delete")
+            .select("requested_at", "request_id", "channel_name").join(doc_names, "channel_name")
+            .groupBy("channel_id").agg(F.max(order).alias("_del")))
+    fate = (adds.join(dels, "channel_id", "full")
+            .join(current.select("channel_id", F.lit(True).alias("_fresh")), "channel_id", "left"))
+    install = (F.col("_add").isNotNull() & F.coalesce(F.col("_fresh"), F.lit(False))
+               & (F.col("_del").isNull() | (F.col("_add") > F.col("_del"))))
+    installed = fate.filter(install).select("channel_id")
+    dropped = fate.filter(F.col("_del").isNotNull()).select("channel_id")
+    kept = (store.join(installed, "channel_id", "left_anti")
+            .join(dropped, "channel_id", "left_anti"))
+    return kept.unionByName(harvest_docs.join(installed, "channel_id", "left_semi")
+                            .select(*store.columns))

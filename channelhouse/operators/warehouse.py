@@ -156,3 +156,13 @@ def check_keys(channels: DataFrame, videos: DataFrame) -> None:
     if found:
         listed = ", ".join(f"{r.table_name}.{r.key_value!r} x{r.occurrences}" for r in found)
         raise KeyViolation(f"declared key violated: {listed}")
+
+
+TABLES = ["channels", "videos", "comments"]
+
+
+def build_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """The three typed tables of a store, after checking the declared keys."""
+    wh = Warehouse(docs)
+    check_keys(wh.channels("channel_id"), wh.videos("video_id"))
+    return {name: wh.table(name) for name in TABLES}

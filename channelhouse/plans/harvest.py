@@ -16,6 +16,7 @@ from channelhouse import schemas
 from channelhouse.functions import counter
 from channelhouse.operators import harvest as H
 from channelhouse.operators import store as S
+from channelhouse.operators.warehouse import build_tables
 from channelhouse.session import new_work_dir
 from channelhouse.sources import pages as P
 from channelhouse.sources.tables import read_pages, read_table
@@ -158,3 +159,22 @@ def refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("channel_id", F.col("item")["id"].alias("video_id"),
                      counter(F.col("item")["statistics"]["viewCount"]).alias("views")))
     return S.refresh_changes(read_table(spark, tables_dir, "channel_docs"), current, items)
+
+
+def apply_channel_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry out the request log: adds refresh or insert, deletes remove by exact name.
+
+    Publishes the resulting store and its rebuilt warehouse as new versions and
+    reports what each request did.
+    """
+    run = HarvestRun(spark, tables_dir, "apply_channel_requests")
+    requests = read_table(spark, tables_dir, "channel_requests")
+    wanted = run.current.join(
+        requests.filter(F.col("action") == "add").select("channel_id").distinct(),
+        "channel_id", "left_semi")
+    fresh = _written(spark, run.documents(wanted), f"{run.work}/fresh_docs")
+    doc_names = S.names_in_documents(run.store).unionByName(
+        S.names_in_documents(fresh)).distinct()
+    run.publish_store(S.apply_requests(requests, run.store, run.current, fresh, doc_names))
+    publish(spark, f"{run.work}/warehouse", build_tables(run.new_store()))
+    return S.request_outcomes(requests, run.store, run.current, run.channel_pages, doc_names)
