@@ -82,7 +82,8 @@ class HarvestRun:
         self.outcomes = _written(spark, H.harvest_outcomes(
             self.channel_pages, self.playlist_pages, self.video_pages, self.thread_pages),
             f"{self.work}/harvest_outcomes")
-        self.current = H.current_harvests(self.outcomes)
+        self.current = _written(spark, H.current_harvests(self.outcomes),
+                                f"{self.work}/current_harvests")
         self.store = read_table(spark, tables_dir, "channel_docs")
 
     def documents(self, current: DataFrame) -> DataFrame:
@@ -100,10 +101,13 @@ class HarvestRun:
 
 
 def assemble_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of every channel's current accepted harvest, in the store's layout."""
-    pages = _raw(spark, tables_dir)
-    current = H.current_harvests(H.harvest_outcomes(*pages))
-    return H.harvest_documents(current, pages[0], pages[2], pages[3])
+    """Documents of every channel's current accepted harvest, in the store's layout.
+
+    The judged harvests are written once and read back, so the three entry
+    kinds do not each re-judge every page.
+    """
+    run = HarvestRun(spark, tables_dir, "assemble_snapshots")
+    return run.documents(run.current)
 
 
 # ---------------------------------------------------------------- store maintenance
