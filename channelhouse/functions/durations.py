@@ -1,8 +1,8 @@
 """Video durations from ISO 8601 text, in two readings.
 
-``iso`` reads days, hours, minutes and seconds; ``legacy`` reproduces the
-original dashboard, whose pattern knew only minutes and seconds and had no end
-anchor, so hour-long videos read as 0 seconds. Both are Column expressions.
+``iso`` reads days, hours, minutes and seconds. ``legacy`` keeps figures
+comparable with an older parser that knew only minutes and seconds and had no
+end anchor, so hour-long videos read as 0 seconds. Both are Column expressions.
 """
 
 from __future__ import annotations
