@@ -12,6 +12,7 @@ text is composed with the arcs from left to right, in the tropical semiring.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -56,14 +57,15 @@ class Transducer:
         self.rules = rules
         normal = {1, 4}
         self.ids = {p: i for i, (p, k) in enumerate(zip(rules.pieces, rules.kinds)) if k in normal}
-        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        # Every beginning of a piece; with its id if it is one itself, else -1.
+        self.arcs = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
         self.byte_ids = [rules.pieces.index(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
-        self.fallback = -min(rules.scores) + 10 if not rules.merges else 0.0
+        self.fallback = 10 - min(rules.scores)
         # If no piece holds a space mark after another character, words are independent.
         apart = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
-        self.costs: dict[str | None, dict[str, float]] = {}
+        self.fitting: defaultdict[int, dict[int, bool]] = defaultdict(dict)
         self.edges: tuple[dict, dict] = ({}, {})
         self.known: dict[str, list[int]] = {}
 
@@ -113,50 +115,83 @@ class Transducer:
                         return False
         return True
 
-    def weight(self, before: str | None, piece: str) -> float:
-        """Cost of an arc after another one; None: no piece, or none that could merge."""
-        if not self.rules.merges:
-            return -self.rules.scores[self.ids[piece]]
-        fits = self.merged(piece) == [piece] if before is None else self.may_follow(before, piece)
-        return 0.0 if fits else NEVER
-
-    def path(self, unit: str) -> list[int]:
-        """Ids along the shortest path through one unit of normalised text."""
-        n, ids, starts = len(unit), self.ids, self.starts
-        # For each place: cost so far, where the last arc began, and its piece.
-        cost, start, last = [NEVER] * (n + 1), [0] * (n + 1), [None] * (n + 1)
-        cost[0] = 0.0
-        for at in range(n):
-            so_far, before = cost[at], last[at]
-            if so_far == NEVER:
-                continue
-            known = self.costs.get(before)
-            if known is None:
-                known = self.costs[before] = {}
-            for end in range(at + 1, n + 1):
-                piece = unit[at:end]
-                if piece not in starts:
+    def fits(self, before: int, piece: int) -> bool:
+        """Whether an arc may come after another one; -1: no piece, or none that could merge."""
+        text = self.rules.pieces[piece]
+        return self.merged(text) == [text] if before < 0 else self.may_follow(
+            self.rules.pieces[before], text)
+
+    def free_path(self, unit: str) -> list[int]:
+        """Ids along the one path of finite weight through a model of merges.
+
+        Arcs cost nothing or can't be taken, so the first path that reaches the
+        end is the shortest. Longer arcs are tried first. A place is reached
+        validly by one arc only, so one that leads nowhere is never tried again.
+        """
+        arcs, fitting, n = self.arcs, self.fitting, len(unit)
+        trail: list[tuple[int, int, list[tuple[int, int]]]] = []
+        dead: set[int] = set()
+        at, before = 0, -1
+        while at < n:
+            open_arcs, end = [], at + 1
+            while end <= n:
+                piece = arcs.get(unit[at:end])
+                if piece is None:
                     break
-                # No arc has a negative cost, so a place reached as cheaply is settled.
-                if so_far < cost[end] and piece in ids:
-                    weight = known.get(piece)
-                    if weight is None:
-                        weight = known[piece] = self.weight(before, piece)
-                    if so_far + weight < cost[end]:
-                        cost[end], start[end], last[end] = so_far + weight, at, piece
-            if unit[at] not in ids and so_far + self.fallback < cost[at + 1]:
-                cost[at + 1], start[at + 1], last[at + 1] = so_far + self.fallback, at, None
+                if piece >= 0:
+                    open_arcs.append((piece, end))
+                end += 1
+            if not open_arcs or open_arcs[0][1] > at + 1:
+                open_arcs.insert(0, (-1, at + 1))  # a character without a piece
+            while True:
+                while not open_arcs:  # back to the last place with arcs left
+                    dead.add(at)
+                    at, before, open_arcs = trail.pop()
+                piece, end = open_arcs.pop()
+                if end in dead:
+                    continue
+                if piece >= 0:
+                    known = fitting[before]
+                    fits = known.get(piece)
+                    if fits is None:
+                        fits = known[piece] = self.fits(before, piece)
+                    if not fits:
+                        continue
+                trail.append((at, before, open_arcs))
+                at, before = end, piece
+                break
         found: list[int] = []
-        at = n
-        while at:
-            piece = last[at]
-            if piece is None:
-                raw = unit[start[at]:at].encode("utf-8", "surrogatepass")
-                found += [self.byte_ids[b] for b in reversed(raw)]
+        for (start, _, _), (end, piece, _) in zip(trail, [*trail[1:], (at, before, [])]):
+            if piece >= 0:
+                found.append(piece)
             else:
-                found.append(ids[piece])
-            at = start[at]
-        return found[::-1]
+                found += self.bytes_of(unit[start:end])
+        return found
+
+    def cheapest_path(self, unit: str) -> list[int]:
+        """Ids along the shortest path, each arc costing its negative log-probability."""
+        cost, last = [0.0] + [NEVER] * len(unit), [(0, -1)] * (len(unit) + 1)
+        for at in range(len(unit)):
+            ends = [(at + 1, -1, self.fallback)]
+            for end in range(at + 1, len(unit) + 1):
+                piece = self.arcs.get(unit[at:end])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    ends.append((end, piece, -self.rules.scores[piece]))
+            for end, piece, weight in ends:
+                if cost[at] + weight < cost[end]:
+                    cost[end], last[end] = cost[at] + weight, (at, piece)
+        found: list[list[int]] = []
+        at = len(unit)
+        while at:
+            start, piece = last[at]
+            found.append([piece] if piece >= 0 else self.bytes_of(unit[start:at]))
+            at = start
+        return [i for part in reversed(found) for i in part]
+
+    def bytes_of(self, text: str) -> list[int]:
+        return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
 
     def encode(self, text: str) -> list[int]:
         if self.rules.squeeze:
@@ -165,10 +200,11 @@ class Transducer:
             return []
         ids: list[int] = []
         known = self.known
+        path = self.free_path if self.rules.merges else self.cheapest_path
         for unit in self.units.findall((SPACE if self.rules.space_first else "") + text.replace(" ", SPACE)):
             found = known.get(unit)
             if found is None:
-                found = self.path(unit)
+                found = path(unit)
                 if len(known) >= KNOWN_WORDS:
                     known.clear()
                 if len(unit) < 64:
