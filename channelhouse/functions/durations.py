@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Standard reading: 'P', optional days, then optionally 'T' and at least one of
 # hours, minutes, seconds, in that order.
-ISO_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
+ISO_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?\z"
 
 # Legacy reading: the longest prefix 'PT[<n>M][<n>S]' of a text starting 'PT'.
 LEGACY_PATTERN = r"^PT(?:([0-9]+)M)?(?:([0-9]+)S)?"

@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A counter is plain ASCII digits; anything else (signs, spaces, decimals,
-# other scripts) is not a count.
-COUNTER_PATTERN = r"^[0-9]+$"
+# other scripts) is not a count. \z, unlike $, also refuses a final line break.
+COUNTER_PATTERN = r"^[0-9]+\z"
 
 # UTC ISO 8601 instant: date, 'T', time, optional fraction of up to six
 # digits, then 'Z'.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,9 @@ the group would sort a hot group in one task, so instead the rows are range
 partitioned on (group, order keys), which splits a large group over many
 tasks; each task numbers its rows locally and a small per-(group, task) count
 table gives the offset to add. The count table has at most one row per task
-and group boundary.
+and group boundary. The numbered rows are written once and both sides of the
+join read them from there: ranges are drawn from a sample, so a second shuffle
+could deal the rows to other tasks than the ones that were counted.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.session import new_work_dir
+
 
 def top_k_within(df: DataFrame, group: list[str], order: list[Column], k: int,
                  rank_col: str = "rank") -> DataFrame:
@@ -35,12 +39,15 @@ def rank_all_within(df: DataFrame, group: str, order: list[Column],
     """Number every row within its group by ``order`` (1, 2, ... without gaps).
 
     ``order`` must end in a unique tie-breaker so the numbering is stable when
-    a task is recomputed.
+    a task is recomputed. The numbered rows go to a new work folder.
     """
     keys = [F.col(group).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    seq = (ranged.withColumn("_pid", F.spark_partition_id())
-           .withColumn("_rid", F.monotonically_increasing_id()))
+    folder = new_work_dir(df.sparkSession, "ranking")
+    numbered = (ranged.withColumn("_pid", F.spark_partition_id())
+                .withColumn("_rid", F.monotonically_increasing_id()))
+    numbered.write.parquet(folder)
+    seq = df.sparkSession.read.schema(numbered.schema).parquet(folder)
     per_task = seq.groupBy(F.col(group).alias("_g"), F.col("_pid").alias("_p")).agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,7 @@
 """Dashboard charts, channel comparisons and leaderboards over the warehouse.
 
 Every report covers all channels in one job, keyed by ``channel_id``; the
-single-channel view is a filter on that column, which reaches the scan.
+single-channel view gets the tables of that channel's documents only.
 Inputs are the typed tables (see ``operators.warehouse``), so each function
 also works on a written warehouse version.
 

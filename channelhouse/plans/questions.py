@@ -1,7 +1,7 @@
 """The fixed menu questions, and caller-given SQL over the warehouse.
 
-``answer`` dispatches a menu question to its report; with ``channel_id`` the
-report is filtered to that channel, a predicate that reaches the scan.
+``answer`` dispatches a menu question to its report, over all stored channels or
+only the documents of one.
 ``query_warehouse`` runs a parameterised statement against the three typed
 tables registered as temporary views.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from channelhouse.plans import reports as R
 from channelhouse.plans.reports import warehouse
 
-# Menu question -> report job. Per-channel questions answer for every channel
-# unless a channel id is given.
-QUESTIONS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+# Menu question -> report job. Each answers for every channel unless a channel
+# id is given.
+QUESTIONS: dict[str, Callable[..., DataFrame]] = {
+    "All channels in the database": R.channel_stats,
     "Videos of a chosen month and year": R.videos_in_month,
     "Short videos of the channel": R.channel_short_videos,
     "Long videos of the channel": R.channel_long_videos,
@@ -40,15 +40,16 @@ QUESTIONS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 DEFAULT_QUESTION = "Top 20 long videos by views"
 
 
-def answer(spark: SparkSession, tables_dir: str, question: str,
-           channel_id: str | None = None) -> DataFrame:
-    """The report of a menu question, for all channels or for one."""
+def answer(spark: SparkSession, tables_dir: str, question: str, channel_id: str | None = None,
+           **choices: int) -> DataFrame:
+    """The report of a menu question, for all channels or for one.
+
+    ``choices`` are ``month`` and ``year`` for "Videos of a chosen month and
+    year", and ``year`` for "Long videos of a chosen year".
+    """
     if question not in QUESTIONS:
         raise KeyError(f"unknown question: {question!r}")
-    report = QUESTIONS[question](spark, tables_dir)
-    if channel_id is not None and "channel_id" in report.columns:
-        report = report.filter(F.col("channel_id") == channel_id)
-    return report
+    return QUESTIONS[question](spark, tables_dir, channel_id=channel_id, **choices)
 
 
 def fixed_question_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:

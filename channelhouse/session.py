@@ -6,7 +6,6 @@ the session time zone, so every job pins it before building a plan.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,9 +73,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one job run."""
+    """Path of a new folder under the checkpoint root for one job run; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/channelhouse/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/channelhouse/{purpose}/{uuid.uuid4().hex}"

@@ -19,6 +19,7 @@ DURATIONS = [
     ("P1DT2H3M4S", None, None, 93784, "long"),
     ("P0D", None, None, None, None),
     ("PTjunk", 0, "short", None, None),
+    ("PT1M\n", 60, "short", None, None),
     ("junk", None, None, None, None),
     (None, None, None, None, None),
 ]
@@ -74,3 +75,10 @@ def test_join_date_in_india_time(spark, text, label):
 
 def test_decimal_threshold_is_exact():
     assert Decimal("0.05") * 3 == Decimal("0.15")
+
+
+def test_final_line_break_is_no_counter_or_time(spark):
+    df = spark.createDataFrame([("12\n", "2024-01-01T00:00:00Z\n"), ("12", "2024-01-01T00:00:00Z")],
+                               "n string, t string")
+    got = df.select(counter("n"), api_time("t").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(None, False), (12, True)]

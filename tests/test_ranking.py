@@ -29,6 +29,19 @@ def test_rank_all_within_matches_window(spark):
     assert got == _brute(df, order)
 
 
+def test_rank_all_within_keeps_every_row_of_a_large_table(spark):
+    # The payload keeps Spark from sharing one shuffle between uses of the rows.
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), F.col("id") % 41)).alias("g"),
+        F.col("id").cast("string").alias("id"), (F.hash("id") % 1000).alias("v"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    order = [F.desc("v"), F.asc("id")]
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = rank_all_within(df, "g", order)
+    assert got.count() == 400_000
+    assert got.exceptAll(want).count() == 0
+
+
 def test_top_k_within(spark):
     df = spark.createDataFrame(_rows(), "g string, id string, v int")
     order = [F.desc("v"), F.asc("id")]
