@@ -4,8 +4,8 @@ Arriving documents are reduced to a digest of their text, their id and the
 place of their content. A streaming aggregation keyed by digest holds, on disk
 and without expiry, the least document id seen, where that document's content
 lies, and how often the digest occurred. Equal digests alone are not trusted:
-every document that hits a known digest is compared with the retained text,
-byte by byte.
+the texts of documents that hit a known digest are read again and grouped by
+their full bytes. Copies are put together before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from channelhouse.session import new_work_dir
 
+# A filter of this many bits says which texts to read again: 64 bits a row, so it
+# is broadcast as 262,144 rows at most, whatever the size of the data.
+FILTER_BITS = 1 << 24
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,6 +41,8 @@ def follow_digests(spark: SparkSession, arrivals: str, state: str, schema: str)
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many partitions hold little state each; preallocated files would dwarf it.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     first = F.min(F.struct("doc_id", "content_at"))
     seen = (session.readStream.schema(schema).parquet(arrivals)
@@ -57,6 +62,16 @@ def follow_digests(spark: SparkSession, arrivals: str, state: str, schema: str)
         F.col("first.content_at").alias("content_at"), "copies")
 
 
+def read_again(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Documents whose doc_id is among ``hits``, and few others, without a shuffle."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
+    masks = hits.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(one, bit)")).alias("mask"))
+    return (docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(masks), "word")
+            .where(F.getbit("mask", "bit") == 1).drop("word", "bit", "mask"))
+
+
 def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Mark every document but the first of each set of equal texts.
 
@@ -72,35 +87,27 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     folder = new_work_dir(spark, "exact-duplicates")
     # A null id sorts after all others as the largest long.
     last = F.lit(2**63 - 1)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"),
-                        normalised(F.col("text")).alias("text"))
-    landing = texts.select("doc_id", digest(F.col("text")).alias("digest"),
-                           sha256(F.col("text")).alias("text_sha256"),
-                           F.col("doc_id").alias("content_at"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text")
+
+    def reduced(some: DataFrame) -> DataFrame:
+        text = F.col("same")
+        return some.withColumn("same", normalised(F.col("text"))).select(
+            "doc_id", digest(text).alias("digest"), sha256(text).alias("text_sha256"),
+            F.xxhash64(text).alias("check"), F.col("doc_id").alias("content_at"), text)
+
+    landing = reduced(docs).drop("same")
     landing.write.parquet(f"{folder}/landed")
     landed = spark.read.schema(landing.schema).parquet(f"{folder}/landed")
     retained = follow_digests(spark, f"{folder}/landed", f"{folder}/state", landed.schema)
-    repeated = retained.where("copies > 1")
-
-    # Hits against the retained text: both sides are read again by their place.
-    hit = landed.join(repeated, "digest").select("doc_id", "keep_id", "digest").distinct()
-    hit.write.parquet(f"{folder}/hits")
-    hits = spark.read.schema(hit.schema).parquet(f"{folder}/hits")
-    found = texts.join(hits, "doc_id").where(digest(F.col("text")) == F.col("digest"))
-    first = found.where("doc_id = keep_id").groupBy("digest").agg(F.min("text").alias("first_text"))
-    others = (found.join(first, "digest").where("text <> first_text")
-              .groupBy("digest", "text").agg(F.min("doc_id").alias("own_keep"),
-                                             F.count(F.lit(1)).alias("own_copies"))
-              .select("digest", sha256(F.col("text")).alias("text_sha256"), "own_keep", "own_copies"))
-    others.write.parquet(f"{folder}/unlike")
-    unlike = spark.read.schema(others.schema).parquet(f"{folder}/unlike")
-    strays = unlike.groupBy("digest").agg(F.sum("own_copies").alias("strays"))
-
-    keep = F.coalesce("own_keep", "keep_id")
-    return (landed.join(retained.drop("content_at"), "digest")
-            .join(unlike, ["digest", "text_sha256"], "left").join(strays, "digest", "left")
-            .select(F.when(F.col("doc_id") < last, F.col("doc_id")).alias("doc_id"),
-                    F.when(keep < last, keep).alias("keep_id"),
-                    F.coalesce("own_copies", F.col("copies") - F.coalesce("strays", F.lit(0)))
-                    .alias("group_size"),
-                    (F.col("doc_id") == keep).alias("kept"), "text_sha256"))
+    hits = landed.join(retained.where("copies > 1"), "digest", "left_semi")
+
+    # Texts are told apart by all their bytes; a group is then named by its hashes.
+    name = ["digest", "text_sha256", "check"]
+    groups = (reduced(read_again(docs, hits)).groupBy(*name, "same")
+              .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).drop("same"))
+    keep = F.coalesce("first", "doc_id")
+    return landed.join(groups, name, "left").select(
+        F.when(F.col("doc_id") < last, F.col("doc_id")).alias("doc_id"),
+        F.when(keep < last, keep).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("doc_id") == keep).alias("kept"), "text_sha256")
