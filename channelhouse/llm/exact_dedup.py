@@ -15,11 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelhouse.llm.id_filter import perhaps_among
 from channelhouse.session import new_work_dir
 
-# A filter of this many bits says which texts to read again: 64 bits a row, so it
-# is broadcast as 262,144 rows at most, whatever the size of the data.
-FILTER_BITS = 1 << 24
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -62,16 +60,6 @@ def follow_digests(spark: SparkSession, arrivals: str, state: str, schema: str)
         F.col("first.content_at").alias("content_at"), "copies")
 
 
-def read_again(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Documents whose doc_id is among ``hits``, and few others, without a shuffle."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
-    masks = hits.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(
-        F.bit_or(F.expr("shiftleft(one, bit)")).alias("mask"))
-    return (docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(masks), "word")
-            .where(F.getbit("mask", "bit") == 1).drop("word", "bit", "mask"))
-
-
 def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Mark every document but the first of each set of equal texts.
 
@@ -103,7 +91,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     # Texts are told apart by all their bytes; a group is then named by its hashes.
     name = ["digest", "text_sha256", "check"]
-    groups = (reduced(read_again(docs, hits)).groupBy(*name, "same")
+    groups = (reduced(perhaps_among(docs, hits)).groupBy(*name, "same")
               .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).drop("same"))
     keep = F.coalesce("first", "doc_id")
     return landed.join(groups, name, "left").select(

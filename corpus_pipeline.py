@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.llm import decontamination, exact_dedup, near_dedup, pieces, toxicity
+from channelhouse.llm.id_filter import without
 from channelhouse.llm.queries import model_path
 from channelhouse.session import new_work_dir
 from channelhouse.sources.tables import read_table
@@ -28,8 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """Documents but for those that a duplicate search marked as not kept."""
-    dropped = marked.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = marked.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
+    path = new_work_dir(docs.sparkSession, "dropped")
+    dropped.write.parquet(path)
+    return without(docs, docs.sparkSession.read.schema(dropped.schema).parquet(path))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
