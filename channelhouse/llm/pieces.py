@@ -16,6 +16,7 @@ from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a space inside pieces
 NEVER = float("inf")
-KNOWN_WORDS = 400_000  # words whose encoding a worker remembers at once
+# Words whose encoding, and pairs of pieces whose order, a worker remembers at once.
+KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
 
 
 class Rules(NamedTuple):
@@ -60,14 +62,16 @@ class Transducer:
         # Every beginning of a piece; with its id if it is one itself, else -1.
         self.arcs = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
         self.byte_ids = [rules.pieces.index(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
+        self.raw = np.array([p.replace(SPACE, " ").encode() for p in rules.pieces], dtype=object)
+        self.raw[self.byte_ids] = [bytes([b]) for b in range(256)]
         self.fallback = 10 - min(rules.scores)
         # If no piece holds a space mark after another character, words are independent.
         apart = all(SPACE not in p.lstrip(SPACE) for p in self.ids)
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s:.+)")
         self.fitting: defaultdict[int, dict[int, bool]] = defaultdict(dict)
         self.edges: tuple[dict, dict] = ({}, {})
-        self.known: dict[str, list[int]] = {}
+        self.fits_known = 0
+        self.known: dict[str, bytes] = {}
 
     def merged(self, text: str, until: int = 1) -> list[str]:
         """Merge neighbours into the best-scored piece, leftmost first, down to ``until`` parts."""
@@ -117,6 +121,11 @@ class Transducer:
 
     def fits(self, before: int, piece: int) -> bool:
         """Whether an arc may come after another one; -1: no piece, or none that could merge."""
+        self.fits_known += 1
+        if self.fits_known > KNOWN_PAIRS:
+            self.fits_known = 0
+            for known in self.fitting.values():
+                known.clear()
         text = self.rules.pieces[piece]
         return self.merged(text) == [text] if before < 0 else self.may_follow(
             self.rules.pieces[before], text)
@@ -193,33 +202,29 @@ class Transducer:
     def bytes_of(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Piece ids of a text."""
         if self.rules.squeeze:
-            text = " ".join(text.split(" ")).strip(" ") if "  " not in text else re.sub(" +", " ", text).strip(" ")
+            text = re.sub(" +", " ", text).strip(" ")
         if not text:
-            return []
-        ids: list[int] = []
-        known = self.known
+            return np.zeros(0, dtype=np.int32)
         path = self.free_path if self.rules.merges else self.cheapest_path
-        for unit in self.units.findall((SPACE if self.rules.space_first else "") + text.replace(" ", SPACE)):
-            found = known.get(unit)
-            if found is None:
-                found = path(unit)
+        known = self.known
+        units = self.units.findall((SPACE if self.rules.space_first else "") + text.replace(" ", SPACE))
+        parts = list(map(known.get, units))
+        for k, part in enumerate(parts):
+            if part is None:
+                unit = units[k]
+                parts[k] = part = np.array(path(unit), dtype=np.int32).tobytes()
                 if len(known) >= KNOWN_WORDS:
                     known.clear()
                 if len(unit) < 64:
-                    known[unit] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        pieces, byte_of = self.rules.pieces, self.byte_of
-        if byte_of.keys().isdisjoint(ids):
-            text = "".join([pieces[i] for i in ids])
-        else:
-            text = b"".join([bytes([byte_of[i]]) if i in byte_of else pieces[i].encode()
-                             for i in ids]).decode("utf-8", "replace")
-        text = text.replace(SPACE, " ")
+                    known[unit] = part
+        return np.frombuffer(b"".join(parts), dtype=np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that piece ids stand for."""
+        text = b"".join(self.raw[ids].tolist()).decode("utf-8", "replace")
         return text[1:] if self.rules.space_first and text.startswith(" ") else text
 
 
@@ -242,9 +247,11 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     def both_ways(text: pa.Array) -> pa.Array:
         transducer = _compiled(spread.value)
         ids = [transducer.encode(t.as_py() or "") for t in text]
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.list_(pa.int32())),
-             pa.array([transducer.decode(i) for i in ids], pa.string())], names=["ids", "text"])
+            [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())),
+             pa.array((transducer.decode(i) for i in ids), pa.string())], names=["ids", "text"])
 
     both_ways.__annotations__ = {"text": pa.Array, "return": pa.Array}
     column = F.arrow_udf(both_ways, "struct<ids:array<int>,text:string>")

@@ -40,7 +40,7 @@ def test_pieces_equal_the_tokenizer_library():
     texts = ["".join(rnd.choice("abcdeth  \n\tßé漢😀.,12") for _ in range(rnd.randrange(80))) for _ in range(2000)]
     for text in [*texts, "Hello  world, " * 50, " " * 70, ""]:
         ids = transducer.encode(text)
-        assert ids == library.encode(text)
+        assert ids.tolist() == library.encode(text)
         assert transducer.decode(ids) == text
 
 
