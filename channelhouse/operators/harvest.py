@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.functions import counter
 from channelhouse.schemas import PAGE_KEY
 from channelhouse.sources.pages import CHANNEL_LINK_PREFIX, thumbnail_url
 
@@ -55,6 +56,13 @@ def triage_comment_errors(thread_pages: DataFrame) -> DataFrame:
                       F.when(F.col("any_failed"), "failed").otherwise("skipped").alias("outcome"))
 
 
+def _usable(item: Column) -> Column:
+    """Whether a channel item has an id and an uploads playlist."""
+    return F.coalesce(item["id"].isNotNull()
+                      & item["contentDetails"]["relatedPlaylists"]["uploads"].isNotNull(),
+                      F.lit(False))
+
+
 def page_facts(pages: DataFrame, kind: str) -> DataFrame:
     """Narrow per-page facts for judging harvests; ``kind`` names the page table.
 
@@ -70,9 +78,7 @@ def page_facts(pages: DataFrame, kind: str) -> DataFrame:
     comment_error = no
     missing_field = no
     if kind == "channel_pages":
-        channel_ok = F.coalesce(
-            first["id"].isNotNull()
-            & first["contentDetails"]["relatedPlaylists"]["uploads"].isNotNull(), F.lit(False))
+        channel_ok = _usable(first)
     elif kind == "thread_pages":
         comment_error = F.col("error").isNotNull() & _is_failed(F.col("error"))
     elif kind == "video_pages":
@@ -148,6 +154,41 @@ def current_harvests(outcomes: DataFrame) -> DataFrame:
             .select(*HARVEST, "n_videos", "n_comments"))
 
 
+def reject_repeated_videos(outcomes: DataFrame, video_pages: DataFrame) -> DataFrame:
+    """The outcomes, with harvests that list a video twice rejected as 'repeated_video'.
+
+    The warehouse takes each video once. Re-delivered pages count once.
+    """
+    content = [F.xxhash64("items", "error").alias("fp1"), F.hash("items", "error").alias("fp2")]
+    ids = (video_pages.select(*PAGE_KEY, *content, F.col("items")["id"].alias("ids"))
+           .dropDuplicates([*PAGE_KEY, "fp1", "fp2"])
+           .select(*HARVEST, F.explode("ids").alias("video_id")).where("video_id is not null"))
+    repeated = (ids.groupBy(*HARVEST, "video_id").count().where("count > 1")
+                .select(*HARVEST, F.lit("repeated_video").alias("_repeated")).distinct())
+    reason = F.coalesce("reason", "_repeated")
+    return outcomes.join(repeated, HARVEST, "left").select(
+        *HARVEST, reason.isNull().alias("accepted"), reason.alias("reason"), "n_videos", "n_comments")
+
+
+def channel_growth(outcomes: DataFrame, channel_pages: DataFrame) -> DataFrame:
+    """Each accepted harvest's subscribers and views, and their change since the one before.
+
+    Of several usable channel items in a harvest, the greatest of each count
+    is taken. A change is null for a channel's first accepted harvest and where
+    either count is hidden.
+    """
+    first = F.get(F.col("items"), 0)
+    counts = (channel_pages.where(_usable(first))
+              .select(*HARVEST, counter(first["statistics"]["subscriberCount"]).alias("s"),
+                      counter(first["statistics"]["viewCount"]).alias("v"))
+              .groupBy(*HARVEST).agg(F.max("s").alias("subscribers"), F.max("v").alias("channel_views")))
+    w = Window.partitionBy("channel_id").orderBy("harvested_at")
+    return (outcomes.where("accepted").select(*HARVEST).join(counts, HARVEST).select(
+        *HARVEST, "subscribers", "channel_views",
+        (F.col("subscribers") - F.lag("subscribers").over(w)).alias("subscribers_gained"),
+        (F.col("channel_views") - F.lag("channel_views").over(w)).alias("views_gained")))
+
+
 # ---------------------------------------------------------------- documents
 
 def _channel_entry(i: Column) -> Column:
@@ -192,9 +233,9 @@ def _of_current(pages: DataFrame, current: DataFrame) -> DataFrame:
 def harvest_documents(current: DataFrame, channel_pages: DataFrame, video_pages: DataFrame,
                       thread_pages: DataFrame,
                       max_entries_per_part: int = MAX_ENTRIES_PER_PART) -> DataFrame:
-    """Channel documents, in the store's layout, of the given current harvests.
+    """Documents of the given harvests, in the store's layout plus harvested_at.
 
-    ``current`` has one row per channel with its harvest and item counts. Pages
+    ``current`` has one row per harvest with its item counts. Pages
     are restricted to those harvests and de-duplicated; every video and thread
     item becomes an entry. A channel with more than ``max_entries_per_part``
     entries is spread over several document rows by a hash of each entry's
@@ -214,14 +255,14 @@ def harvest_documents(current: DataFrame, channel_pages: DataFrame, video_pages:
                          F.posexplode("items").alias("pos", "item")))
         key = F.struct("request_id", "page_no", "landed_at", "pos").alias("k")
         return (items.join(parts, HARVEST)
-                .select("channel_id", F.pmod(F.xxhash64("request_id", "page_no", "landed_at", "pos"),
+                .select(*HARVEST, F.pmod(F.xxhash64("request_id", "page_no", "landed_at", "pos"),
                                              F.col("_parts")).cast("int").alias("part"),
                         F.struct(key, build(F.col("item")).alias("e")).alias(kind)))
 
-    ch_pages = _of_current(channel_pages, current).filter(F.size("items") > 0)
-    chan = (ch_pages.groupBy("channel_id")
+    ch_pages = _of_current(channel_pages, current).filter(_usable(F.get(F.col("items"), 0)))
+    chan = (ch_pages.groupBy(*HARVEST)
             .agg(F.min(_channel_entry(F.get(F.col("items"), 0))).alias("c"))
-            .select("channel_id", F.lit(0).alias("part"), "c"))
+            .select(*HARVEST, F.lit(0).alias("part"), "c"))
     videos = entries(video_pages, "v", _video_entry)
     comments = entries(thread_pages, "m", _comment_entry)
     null = {"c": F.lit(None).cast(chan.schema["c"].dataType),
@@ -229,13 +270,13 @@ def harvest_documents(current: DataFrame, channel_pages: DataFrame, video_pages:
             "m": F.lit(None).cast(comments.schema["m"].dataType)}
 
     def widen(df: DataFrame, kind: str) -> DataFrame:
-        return df.select("channel_id", "part",
+        return df.select(*HARVEST, "part",
                          *[(F.col(k) if k == kind else null[k]).alias(k) for k in ("c", "v", "m")])
 
     allrows = widen(chan, "c").unionByName(widen(videos, "v")).unionByName(widen(comments, "m"))
     def listed(kind: str) -> Column:
         return F.transform(F.sort_array(F.collect_set(kind)), lambda x: x["e"])
 
-    return (allrows.groupBy("channel_id", "part")
+    return (allrows.groupBy(*HARVEST, "part")
             .agg(F.sort_array(F.collect_list("c")).alias("channel_details"),
                  listed("v").alias("videos_details"), listed("m").alias("comment_details")))

@@ -407,3 +407,19 @@ def approx_view_percentiles(videos: DataFrame, accuracy: int = 10_000) -> DataFr
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("channel_id", "n", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def engagement_by_length(videos: DataFrame) -> DataFrame:
+    """Likes and comments per view of each channel's short, mid and long videos.
+
+    Weighted by views; null counters are 0, and rates of no views null. Videos of
+    unknown length or channel form groups of their own.
+    """
+    def total(c: str) -> Column:
+        return F.sum(F.coalesce(F.col(c), F.lit(0)))
+
+    views = F.nullif(total("views"), F.lit(0))
+    return (videos.withColumn("length_class", length_class("duration_seconds"))
+            .groupBy("channel_id", "length_class")
+            .agg(F.count(F.lit(1)).alias("n_videos"), (total("likes") / views).alias("like_rate"),
+                 (total("comments") / views).alias("comment_rate")))

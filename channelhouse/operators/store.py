@@ -9,7 +9,7 @@ aggregated before they meet another table, so joins see one row per channel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions import counter
@@ -22,9 +22,14 @@ def stored_channels(store: DataFrame) -> DataFrame:
         F.sum(F.size("comment_details")).cast("bigint").alias("n_comments"))
 
 
-def replace_channels(store: DataFrame, fresh_docs: DataFrame) -> DataFrame:
-    """The store with every channel in ``fresh_docs`` replaced (or added) as a whole."""
-    keep = store.join(fresh_docs.select("channel_id").distinct(), "channel_id", "left_anti")
+def replace_channels(store: DataFrame, fresh_docs: DataFrame,
+                     replaced: DataFrame | None = None) -> DataFrame:
+    """The store with every channel in ``fresh_docs`` replaced (or added) as a whole.
+
+    ``replaced`` may name more channel ids, which are then removed.
+    """
+    gone = fresh_docs if replaced is None else replaced
+    keep = store.join(gone.select("channel_id").distinct(), "channel_id", "left_anti")
     return keep.unionByName(fresh_docs.select(*store.columns))
 
 
@@ -131,65 +136,69 @@ def refresh_changes(store: DataFrame, current: DataFrame, harvest_videos: DataFr
                     "views_after")
 
 
-def request_outcomes(requests: DataFrame, store: DataFrame, current: DataFrame,
-                     harvested: DataFrame, doc_names: DataFrame) -> DataFrame:
-    """What each logged request does, one row per request.
+def request_steps(requests: DataFrame, stored_names: DataFrame, fresh_names: DataFrame,
+                  stored: DataFrame, loadable: DataFrame) -> DataFrame:
+    """What each request meets and does, one row per request and channel it may touch.
 
-    add: 'refreshed' (stored, with a current harvest), 'inserted' (new, with a
-    current harvest), 'rejected' (harvested, none accepted) or 'unknown' (never
-    harvested). delete: 'deleted' with the channels its exact name matches in
-    ``doc_names`` (stored or freshly harvested documents), else 'no_match'.
+    A channel is absent, 'stored' (as before the log) or 'fresh' (loaded from
+    its harvest by an add), and a delete removes it if it has that name at that
+    moment. ``stored_names`` and ``fresh_names`` hold (channel_id, channel_name)
+    of the two documents; ``stored`` and ``loadable`` the channel_id of
+    channels in the store and of those with a harvest to load. Returns
+    request_id, channel_id, is_add, ``before`` and ``after`` (the states), acts,
+    and ``at``, which orders the log.
     """
-    stored_ids = store.select(F.col("channel_id").alias("_s")).distinct()
-    cur_ids = current.select(F.col("channel_id").alias("_c"))
-    hv_ids = harvested.select(F.col("channel_id").alias("_h")).distinct()
-    adds = (requests.filter(F.col("action") == "add")
-            .join(stored_ids, F.col("channel_id") == F.col("_s"), "left")
-            .join(cur_ids, F.col("channel_id") == F.col("_c"), "left")
-            .join(hv_ids, F.col("channel_id") == F.col("_h"), "left")
-            .select("request_id", "requested_at", "action", "channel_id", "channel_name",
-                    F.when(F.col("_c").isNotNull() & F.col("_s").isNotNull(), "refreshed")
-                    .when(F.col("_c").isNotNull(), "inserted")
-                    .when(F.col("_h").isNotNull(), "rejected")
-                    .otherwise("unknown").alias("outcome"),
-                    F.lit(None).cast("bigint").alias("channels_matched")))
-    matched = (requests.filter(F.col("action") == "delete")
-               .select("request_id", "channel_name").join(doc_names, "channel_name", "left")
-               .groupBy("request_id").agg(F.countDistinct(F.col("channel_id")).alias("_m")))
-    deletes = (requests.filter(F.col("action") == "delete").join(matched, "request_id", "left")
-               .select("request_id", "requested_at", "action", "channel_id", "channel_name",
-                       F.when(F.col("_m") > 0, "deleted").otherwise("no_match").alias("outcome"),
-                       F.coalesce(F.col("_m"), F.lit(0)).cast("bigint").alias("channels_matched")))
-    other = (requests.filter(~F.col("action").isin("add", "delete"))
-             .select("request_id", "requested_at", "action", "channel_id", "channel_name",
-                     F.lit("ignored").alias("outcome"),
-                     F.lit(None).cast("bigint").alias("channels_matched")))
-    return adds.unionByName(deletes).unionByName(other)
-
-
-def apply_requests(requests: DataFrame, store: DataFrame, current: DataFrame,
-                   harvest_docs: DataFrame, doc_names: DataFrame) -> DataFrame:
-    """The store after carrying out the request log in order.
-
-    Per channel only its last request counts (ordered by requested_at, then
-    request_id): a last add with a current harvest installs that harvest's
-    document; a last delete removes the channel; a stored channel with no
-    delete and no fresh harvest is kept as it is. Computed with per-channel
-    aggregates, so the log is never walked row by row.
+    no = F.lit(False)
+    at = F.struct("requested_at", "request_id").alias("at")
+    adds = (requests.filter(F.col("action") == "add").join(loadable, "channel_id", "left_semi")
+            .select("request_id", "channel_id", at, F.lit(True).alias("is_add"),
+                    no.alias("hits_stored"), no.alias("hits_fresh")))
+    names = (stored_names.select("channel_id", "channel_name", F.lit(True).alias("s"), no.alias("f"))
+             .unionByName(fresh_names.select("channel_id", "channel_name", no.alias("s"),
+                                             F.lit(True).alias("f")))
+             .groupBy("channel_id", "channel_name")
+             .agg(F.max("s").alias("hits_stored"), F.max("f").alias("hits_fresh")))
+    deletes = (requests.filter(F.col("action") == "delete").drop("channel_id")
+               .join(names, "channel_name")
+               .select("request_id", "channel_id", at, no.alias("is_add"), "hits_stored", "hits_fresh"))
+    known = stored.select("channel_id").distinct().withColumn("_stored", F.lit(True))
+    steps = adds.unionByName(deletes).join(known, "channel_id", "left")
+
+    earlier = (Window.partitionBy("channel_id").orderBy("at")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # From the first add on, only adds and deletes of the fresh names matter.
+    loaded = F.coalesce(F.max("is_add").over(earlier), no)
+    fresh = F.last(F.when(F.col("is_add"), True).when(F.col("hits_fresh"), False), True).over(earlier)
+    removed = F.coalesce(F.max("hits_stored").over(earlier), no)
+    before = (F.when(loaded, F.when(fresh, "fresh").otherwise("absent"))
+              .when(F.col("_stored") & ~removed, "stored").otherwise("absent"))
+    acts = (F.col("is_add") | ((F.col("before") == "stored") & F.col("hits_stored"))
+            | ((F.col("before") == "fresh") & F.col("hits_fresh")))
+    after = F.when(F.col("is_add"), "fresh").when(F.col("acts"), "absent").otherwise(F.col("before"))
+    return (steps.withColumn("before", before).withColumn("acts", acts).withColumn("after", after)
+            .select("request_id", "channel_id", "at", "is_add", "before", "acts", "after"))
+
+
+def request_outcomes(requests: DataFrame, steps: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per request with what it did.
+
+    add: 'refreshed', 'inserted', 'rejected' (harvested, but nothing to load;
+    with the newest harvest's reason) or 'unknown' (never harvested). delete:
+    'deleted' with the number of channels removed, else 'no_match'.
     """
-    order = F.struct("requested_at", "request_id")
-    adds = (requests.filter(F.col("action") == "add").groupBy("channel_id")
-            .agg(F.max(order).alias("_add")))
-    dels = (requests.filter(F.col("action") == "delete")
-            .select("requested_at", "request_id", "channel_name").join(doc_names, "channel_name")
-            .groupBy("channel_id").agg(F.max(order).alias("_del")))
-    fate = (adds.join(dels, "channel_id", "full")
-            .join(current.select("channel_id", F.lit(True).alias("_fresh")), "channel_id", "left"))
-    install = (F.col("_add").isNotNull() & F.coalesce(F.col("_fresh"), F.lit(False))
-               & (F.col("_del").isNull() | (F.col("_add") > F.col("_del"))))
-    installed = fate.filter(install).select("channel_id")
-    dropped = fate.filter(F.col("_del").isNotNull()).select("channel_id")
-    kept = (store.join(installed, "channel_id", "left_anti")
-            .join(dropped, "channel_id", "left_anti"))
-    return kept.unionByName(harvest_docs.join(installed, "channel_id", "left_semi")
-                            .select(*store.columns))
+    done = steps.groupBy("request_id").agg(
+        F.max(F.when(F.col("is_add"), F.col("before") != "absent")).alias("_known"),
+        F.count_if(F.col("acts") & ~F.col("is_add")).alias("_removed"))
+    judged = outcomes.groupBy("channel_id").agg(
+        F.max_by("reason", "harvested_at").alias("_reason"), F.lit(True).alias("_harvested"))
+    is_add, is_delete = F.col("action") == "add", F.col("action") == "delete"
+    outcome = (F.when(is_add, F.when(F.col("_known"), "refreshed").when(~F.col("_known"), "inserted")
+                      .when(F.col("_harvested"), "rejected").otherwise("unknown"))
+               .when(is_delete, F.when(F.col("_removed") > 0, "deleted").otherwise("no_match"))
+               .otherwise("ignored"))
+    return (requests.join(done, "request_id", "left").join(judged, "channel_id", "left")
+            .withColumn("outcome", outcome)
+            .select("request_id", "requested_at", "action", "channel_id", "channel_name", "outcome",
+                    F.when(F.col("outcome") == "rejected", F.col("_reason")).alias("reason"),
+                    F.when(is_delete, F.coalesce("_removed", F.lit(0).cast("bigint")))
+                    .alias("channels_matched")))

@@ -69,9 +69,11 @@ _COMMENT_SOURCES = {
 
 
 def _flatten(docs: DataFrame, section: str, sources: dict, order: list[str],
-             columns: list[str] | None) -> DataFrame:
+             columns: list[str] | None, keyed: bool = False) -> DataFrame:
     """Unnest one document section into typed columns.
 
+    With ``keyed``, document_id comes first: the channel whose document holds the row.
+
     Only the stored fields behind the requested columns are zipped out of the
     section, so the Parquet scan reads just those leaves; long descriptions and
     comment texts are skipped when a report does not need them.
@@ -82,8 +84,9 @@ def _flatten(docs: DataFrame, section: str, sources: dict, order: list[str],
         raise ValueError(f"unknown {section} columns: {sorted(missing)}")
     fields = list(dict.fromkeys(sources[c][0] for c in wanted))
     zipped = F.arrays_zip(*[F.col(section)[f].alias(f) for f in fields])
-    e = docs.select(F.inline(zipped))
-    out = []
+    document = [F.col("channel_id").alias("document_id")] if keyed else []
+    e = docs.select(*document, F.inline(zipped))
+    out = [F.col("document_id")] if keyed else []
     for c in wanted:
         field, typing = sources[c]
         value = F.col(field) if typing is None else typing(F.col(field))
@@ -166,3 +169,12 @@ def build_tables(docs: DataFrame) -> dict[str, DataFrame]:
     wh = Warehouse(docs)
     check_keys(wh.channels("channel_id"), wh.videos("video_id"))
     return {name: wh.table(name) for name in TABLES}
+
+
+def keyed_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """The three typed tables, each row with the document_id it comes from; keys unchecked."""
+    sections = [("channel_details", _CHANNEL_SOURCES, CHANNEL_COLUMNS),
+                ("videos_details", _VIDEO_SOURCES, VIDEO_COLUMNS),
+                ("comment_details", _COMMENT_SOURCES, COMMENT_COLUMNS)]
+    return {name: _flatten(docs, *section, None, keyed=True)
+            for name, section in zip(TABLES, sections)}

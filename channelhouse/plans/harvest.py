@@ -1,7 +1,8 @@
 """Ingest and harvest jobs over a folder of landed page tables, and store maintenance.
 
-Maintenance jobs (insert, refresh, merge, delete) publish a new store version
-under the session's checkpoint folder and return their report. The per-harvest
+Maintenance jobs (insert, refresh, merge, delete) write the changed channels to
+the store in their ``home`` folder and return their report; the next run with the
+same ``home`` starts from there. Without one, a run gets a folder of its own. The per-harvest
 judgement every one of them needs is computed once and written to the run's
 folder, which also cuts its lineage before it feeds both the documents and the
 report.
@@ -12,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelhouse import schemas
 from channelhouse.functions import counter
 from channelhouse.operators import harvest as H
 from channelhouse.operators import store as S
-from channelhouse.operators.warehouse import build_tables
+from channelhouse.operators.warehouse import KeyViolation
+from channelhouse.plans.home import ChannelHome
 from channelhouse.session import new_work_dir
 from channelhouse.sources import pages as P
 from channelhouse.sources.tables import read_pages, read_table
-from channelhouse.sources.versioned import publish, read_current
+from channelhouse.sources.versioned import publish
 
 PAGE_TABLES = ["channel_pages", "playlist_pages", "video_pages", "thread_pages"]
 
@@ -58,11 +59,24 @@ def triage_comment_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def harvest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.harvest_outcomes(*_raw(spark, tables_dir))
+    """Judge every harvest; rejected ones are also set aside with their reason.
+
+    They are published as table rejected_harvests.
+    """
+    work = new_work_dir(spark, "harvest_outcomes")
+    outcomes = _written(spark, H.harvest_outcomes(*_raw(spark, tables_dir)), f"{work}/outcomes")
+    publish(spark, f"{work}/quarantine", {"rejected_harvests": outcomes.where("not accepted")})
+    return outcomes
+
+
+def channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each channel's subscribers and views grew between its accepted harvests."""
+    pages = _raw(spark, tables_dir)
+    return H.channel_growth(H.harvest_outcomes(*pages), pages[0])
 
 
 def latest_good_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.latest_good_harvest(harvest_outcomes(spark, tables_dir))
+    return H.latest_good_harvest(H.harvest_outcomes(*_raw(spark, tables_dir)))
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -73,7 +87,7 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 class HarvestRun:
     """One maintenance run: its folder, the judged harvests and the current ones."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, purpose: str, home: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.work = new_work_dir(spark, purpose)
@@ -84,20 +98,17 @@ class HarvestRun:
             f"{self.work}/harvest_outcomes")
         self.current = _written(spark, H.current_harvests(self.outcomes),
                                 f"{self.work}/current_harvests")
-        self.store = read_table(spark, tables_dir, "channel_docs")
-
-    def documents(self, current: DataFrame) -> DataFrame:
-        return H.harvest_documents(current, self.channel_pages, self.video_pages,
-                                   self.thread_pages)
+        self.home = ChannelHome(spark, home or self.work, read_table(spark, tables_dir, "channel_docs"))
+        self.store = self.home.store()
 
-    def publish_store(self, store: DataFrame) -> str:
-        """Write the new store, with the judged harvests beside it, as one version."""
-        return publish(self.spark, f"{self.work}/store",
-                       {"channel_docs": store, "harvest_outcomes": self.outcomes})
+    def documents(self, harvests: DataFrame) -> DataFrame:
+        """Documents of the given harvests, one harvest for each channel."""
+        return H.harvest_documents(harvests, self.channel_pages, self.video_pages,
+                                   self.thread_pages).drop("harvested_at")
 
-    def new_store(self) -> DataFrame:
-        return read_current(self.spark, f"{self.work}/store", "channel_docs",
-                            schemas.CHANNEL_DOCS)
+    def load(self, harvests: DataFrame) -> None:
+        """Put the documents of these harvests into the store, for those of their channels."""
+        self.home.change_store(self.documents(harvests), harvests, harvest_outcomes=self.outcomes)
 
 
 def assemble_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,47 +121,103 @@ def assemble_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.documents(run.current)
 
 
+def harvest_documents_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the document of every accepted harvest, to audit what each would have stored.
+
+    Returns each document's entries, its different ids, and whether it is its
+    channel's newest, the one that reaches the store.
+    """
+    run = HarvestRun(spark, tables_dir, "harvest_documents_all")
+    accepted = run.outcomes.where("accepted")
+    docs = _written(spark, H.harvest_documents(accepted, run.channel_pages, run.video_pages,
+                                               run.thread_pages), f"{run.work}/documents")
+    sizes = docs.groupBy(*H.HARVEST).agg(
+        F.sum(F.size("videos_details")).cast("bigint").alias("n_videos"),
+        F.sum(F.size("comment_details")).cast("bigint").alias("n_comments"))
+
+    def different(ids: str, name: str) -> DataFrame:
+        return (docs.select(*H.HARVEST, F.explode(ids).alias("id")).groupBy(*H.HARVEST)
+                .agg(F.countDistinct("id").alias(name)))
+
+    newest = run.current.select(*H.HARVEST, F.lit(True).alias("newest"))
+    zero = F.lit(0).cast("bigint")
+    return (sizes.join(different("videos_details.Video_Id", "v"), H.HARVEST, "left")
+            .join(different("comment_details.Comment_ID", "c"), H.HARVEST, "left")
+            .join(newest, H.HARVEST, "left")
+            .select(*H.HARVEST, "n_videos", F.coalesce("v", zero).alias("distinct_videos"),
+                    "n_comments", F.coalesce("c", zero).alias("distinct_comments"),
+                    F.coalesce("newest", F.lit(False)).alias("is_newest")))
+
+
 # ---------------------------------------------------------------- store maintenance
 
-def harvest_new_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def harvest_new_channels(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Insert documents of channels harvested but not yet stored; report each one."""
-    run = HarvestRun(spark, tables_dir, "harvest_new_channels")
-    report = S.harvest_new_report(run.channel_pages, run.current, run.store)
-    inserted = run.current.join(report.filter(F.col("status") == "inserted")
-                                .select("channel_id"), "channel_id", "left_semi")
-    run.publish_store(run.store.unionByName(run.documents(inserted)))
-    return report
+    run = HarvestRun(spark, tables_dir, "harvest_new_channels", home)
+    run.load(run.current.join(run.store, "channel_id", "left_anti"))
+    return S.harvest_new_report(run.channel_pages, run.current, run.store)
 
 
-def refresh_known_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_known_channels(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Replace every stored channel that has a current harvest; never insert."""
-    run = HarvestRun(spark, tables_dir, "refresh_known_channels")
-    known = run.current.join(run.store.select("channel_id").distinct(), "channel_id",
-                             "left_semi")
-    run.publish_store(S.replace_channels(run.store, run.documents(known)))
+    run = HarvestRun(spark, tables_dir, "refresh_known_channels", home)
+    run.load(run.current.join(run.store, "channel_id", "left_semi"))
     return S.refresh_report(run.current, run.store)
 
 
-def upsert_channel_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_channel_store(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Replace stored channels with a current harvest, add new ones, keep the rest."""
-    run = HarvestRun(spark, tables_dir, "upsert_channel_store")
-    run.publish_store(S.replace_channels(run.store, run.documents(run.current)))
+    run = HarvestRun(spark, tables_dir, "upsert_channel_store", home)
+    run.load(run.current)
     return S.upsert_report(run.current, run.store)
 
 
+def monthly_store_runs(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Load the harvests month by month into one lasting store, rebuilding its warehouse each time.
+
+    Each month's newest accepted harvest of a channel replaces its document. One
+    row per month: harvests rejected, channels inserted and refreshed, the
+    store's size afterwards, and whether the warehouse could be published.
+    """
+    run = HarvestRun(spark, tables_dir, "monthly_store_runs", home)
+    judged = _written(spark, H.reject_repeated_videos(run.outcomes, run.video_pages).withColumn(
+        "run_month", F.trunc("harvested_at", "month")), f"{run.work}/judged")
+    rows = []
+    months = judged.select("run_month").distinct().orderBy("run_month").collect()
+    for (month,) in months:
+        of_month = judged.where(F.col("run_month") == month).drop("run_month")
+        harvests = H.current_harvests(of_month)
+        before = run.home.store().select("channel_id").distinct().withColumn("known", F.lit(True))
+        moved = harvests.join(before, "channel_id", "left").agg(
+            F.count_if(F.col("known").isNull()), F.count("known")).first()
+        run.home.change_store(run.documents(harvests), harvests, harvest_outcomes=of_month)
+        try:
+            run.home.rebuild_warehouse()
+            published = True
+        except KeyViolation:
+            published = False
+        size = S.stored_channels(run.home.store()).agg(
+            F.count("*"), F.coalesce(F.sum("n_videos"), F.lit(0)),
+            F.coalesce(F.sum("n_comments"), F.lit(0))).first()
+        rows.append((month, of_month.where("not accepted").count(), *moved, *size, published))
+    return spark.createDataFrame(
+        rows, "run_month date, rejected bigint, inserted bigint, refreshed bigint, "
+              "channels bigint, videos bigint, comments bigint, published boolean")
+
+
 def split_known_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.split_known_channels(read_table(spark, tables_dir, "channel_requests"),
                                   read_table(spark, tables_dir, "channel_docs"))
 
 
-def delete_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delete_snapshots(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Drop every row of channels matching a delete request by name; report unmatched names."""
-    store = read_table(spark, tables_dir, "channel_docs")
     names = S.delete_names(read_table(spark, tables_dir, "channel_requests"))
     work = new_work_dir(spark, "delete_snapshots")
+    place = ChannelHome(spark, home or work, read_table(spark, tables_dir, "channel_docs"))
+    store = place.store()
     matches = _written(spark, S.matched_documents(names, store), f"{work}/matches")
-    kept = store.join(matches.select("channel_id").distinct(), "channel_id", "left_anti")
-    publish(spark, f"{work}/store", {"channel_docs": kept})
+    place.change_store(store.limit(0), matches)
     return S.delete_snapshots_report(names, matches)
 
 
@@ -165,20 +232,27 @@ def refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.refresh_changes(read_table(spark, tables_dir, "channel_docs"), current, items)
 
 
-def apply_channel_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Carry out the request log: adds refresh or insert, deletes remove by exact name.
+def apply_channel_requests(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Carry out the request log in order on the store and the warehouse.
 
-    Publishes the resulting store and its rebuilt warehouse as new versions and
-    reports what each request did.
+    An add loads the channel's newest accepted harvest; harvests that list a
+    video twice are rejected. A delete removes the channels that have the name
+    at that moment. Returns what each request did. The keys are checked before
+    anything is written.
     """
-    run = HarvestRun(spark, tables_dir, "apply_channel_requests")
+    run = HarvestRun(spark, tables_dir, "apply_channel_requests", home)
     requests = read_table(spark, tables_dir, "channel_requests")
-    wanted = run.current.join(
-        requests.filter(F.col("action") == "add").select("channel_id").distinct(),
-        "channel_id", "left_semi")
-    fresh = _written(spark, run.documents(wanted), f"{run.work}/fresh_docs")
-    doc_names = S.names_in_documents(run.store).unionByName(
-        S.names_in_documents(fresh)).distinct()
-    run.publish_store(S.apply_requests(requests, run.store, run.current, fresh, doc_names))
-    publish(spark, f"{run.work}/warehouse", build_tables(run.new_store()))
-    return S.request_outcomes(requests, run.store, run.current, run.channel_pages, doc_names)
+    judged = _written(spark, H.reject_repeated_videos(run.outcomes, run.video_pages),
+                      f"{run.work}/judged")
+    wanted = H.current_harvests(judged).join(
+        requests.filter(F.col("action") == "add"), "channel_id", "left_semi")
+    loaded = _written(spark, run.documents(wanted), f"{run.work}/loaded")
+    steps = _written(spark, S.request_steps(
+        requests, S.names_in_documents(run.store), S.names_in_documents(loaded), run.store, loaded),
+        f"{run.work}/steps")
+    changed = _written(spark, steps.groupBy("channel_id").agg(
+        F.max_by("after", "at").alias("state"), F.max("acts").alias("acts")).where("acts"),
+        f"{run.work}/changed")
+    fresh = loaded.join(changed.where("state = 'fresh'"), "channel_id", "left_semi")
+    run.home.change_all(fresh, changed, harvest_outcomes=judged)
+    return S.request_outcomes(requests, steps, judged)

@@ -170,3 +170,47 @@ SELECT c.channel_id, c.channel_name, c.total_videos, coalesce(s.n, 0) AS stored_
        c.total_videos - coalesce(s.n, 0) AS gap
 FROM ch c LEFT JOIN (SELECT channel_id, count(*) AS n FROM vi GROUP BY channel_id) s
   ON c.channel_id = s.channel_id"""
+
+CHANNEL_GROWTH = _OUTCOMES + f""", c AS (
+  SELECT channel_id, harvested_at,
+         max({_counter('items[1].statistics.subscriberCount')}) AS subscribers,
+         max({_counter('items[1].statistics.viewCount')}) AS channel_views
+  FROM channel_pages
+  WHERE items[1].id IS NOT NULL AND items[1].contentDetails.relatedPlaylists.uploads IS NOT NULL
+  GROUP BY ALL
+)
+SELECT channel_id, harvested_at, subscribers, channel_views,
+       subscribers - lag(subscribers) OVER w AS subscribers_gained,
+       channel_views - lag(channel_views) OVER w AS views_gained
+FROM c JOIN (SELECT channel_id, harvested_at FROM o WHERE reason IS NULL)
+  USING (channel_id, harvested_at)
+WINDOW w AS (PARTITION BY channel_id ORDER BY harvested_at)"""
+
+HARVEST_DOCUMENTS_ALL = _OUTCOMES + """, v AS (
+  SELECT channel_id, harvested_at, count(DISTINCT it.id) AS n
+  FROM (SELECT channel_id, harvested_at, unnest(items) AS it FROM video_pages) GROUP BY ALL
+), c AS (
+  SELECT channel_id, harvested_at, count(DISTINCT it.snippet.topLevelComment.id) AS n
+  FROM (SELECT channel_id, harvested_at, unnest(items) AS it FROM thread_pages) GROUP BY ALL
+)
+SELECT channel_id, harvested_at, n_videos, coalesce(v.n, 0) AS distinct_videos, n_comments,
+       coalesce(c.n, 0) AS distinct_comments,
+       harvested_at = max(harvested_at) OVER (PARTITION BY channel_id) AS is_newest
+FROM o LEFT JOIN v USING (channel_id, harvested_at) LEFT JOIN c USING (channel_id, harvested_at)
+WHERE reason IS NULL"""
+
+DELETE_KEEPING_COMMENTS = WAREHOUSE + """, names AS (
+  SELECT DISTINCT channel_name FROM channel_requests
+  WHERE action = 'delete' AND channel_name IS NOT NULL
+), gc AS (SELECT * FROM ch WHERE channel_name IN (FROM names)),
+gv AS (SELECT * FROM vi WHERE channel_name IN (FROM names)),
+gone AS (
+  SELECT channel_id, 1 AS c, 0 AS v, 0 AS m FROM gc
+  UNION ALL SELECT channel_id, 0, 1, 0 FROM gv
+  UNION ALL SELECT channel_id, 0, 0, 1 FROM co
+  WHERE coalesce(channel_id IN (SELECT channel_id FROM gc WHERE channel_id IS NOT NULL), false)
+     OR coalesce(video_id IN (SELECT video_id FROM gv WHERE video_id IS NOT NULL), false)
+)
+SELECT channel_id, CAST(sum(c) AS BIGINT) AS channels_removed, CAST(sum(v) AS BIGINT) AS videos_removed,
+       CAST(sum(m) AS BIGINT) AS comments_left
+FROM gone GROUP BY channel_id"""

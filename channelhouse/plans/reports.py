@@ -317,3 +317,9 @@ def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_view_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_view_percentiles(warehouse(spark, tables_dir).videos("channel_id", "views"))
+
+
+def engagement_by_length(spark: SparkSession, tables_dir: str,
+                         channel_id: str | None = None) -> DataFrame:
+    return R.engagement_by_length(warehouse(spark, tables_dir, channel_id).videos(
+        "channel_id", "duration_seconds", "views", "likes", "comments"))

@@ -372,3 +372,11 @@ SELECT channel_id, count(*) AS n,
        quantile_disc(views, 0.5) AS p50, quantile_disc(views, 0.9) AS p90,
        quantile_disc(views, 0.99) AS p99
 FROM vi WHERE views IS NOT NULL GROUP BY channel_id"""
+
+ENGAGEMENT_BY_LENGTH = WAREHOUSE + """
+SELECT channel_id, length_class, count(*) AS n_videos,
+       sum(coalesce(likes, 0)) / nullif(sum(coalesce(views, 0)), 0) AS like_rate,
+       sum(coalesce(comments, 0)) / nullif(sum(coalesce(views, 0)), 0) AS comment_rate
+FROM (SELECT *, CASE WHEN duration_seconds <= 60 THEN 'short' WHEN duration_seconds > 120 THEN 'long'
+                     WHEN duration_seconds IS NOT NULL THEN 'mid' END AS length_class FROM vi)
+GROUP BY channel_id, length_class"""

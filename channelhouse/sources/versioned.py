@@ -6,6 +6,10 @@ after every table is written is the version appended to a commit log, itself
 a small Parquet table. Readers take the newest logged version, so they never
 see a half-written version or a mix of old and new tables; a failed write
 leaves the previous version current. This assumes a single writer per root.
+
+A version may also hold only the rows of changed channels, with the ids whose
+older rows they replace. Untouched rows are then not written again; readers
+leave out replaced rows. The next whole version makes older ones unneeded.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG = "_commits"
+REPLACED = "replaced_channels"
 
 
 class NoVersion(LookupError):
@@ -39,19 +44,34 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str
     return path
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """Path of the newest committed version under ``root``."""
+def publish_changes(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                    replaced: DataFrame) -> str:
+    """Commit only the new rows of the channels whose ids ``replaced`` holds as channel_id.
+
+    Channels without new rows are thereby deleted.
+    """
+    ids = replaced.select("channel_id").distinct()
+    return publish(spark, root, tables | {REPLACED: ids})
+
+
+def _commits(spark: SparkSession, root: str) -> list:
+    """The logged versions, oldest first: one short row for each."""
     try:
         log = spark.read.schema("version STRING, tables STRING").parquet(
             f"{root.rstrip('/')}/{LOG}")
-        row = log.agg(F.max("version").alias("v")).collect()[0]
+        return sorted(log.collect())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise NoVersion(root) from exc
+            return []
         raise
-    if row.v is None:
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """Path of the newest committed version under ``root``."""
+    commits = _commits(spark, root)
+    if not commits:
         raise NoVersion(root)
-    return f"{root.rstrip('/')}/{row.v}"
+    return f"{root.rstrip('/')}/{commits[-1].version}"
 
 
 def read_current(spark: SparkSession, root: str, name: str, schema: str | None = None,
@@ -59,3 +79,32 @@ def read_current(spark: SparkSession, root: str, name: str, schema: str | None =
     """One table of the newest committed version."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{current_version(spark, root)}/{name}")
+
+
+def read_merged(spark: SparkSession, root: str, name: str, key: str = "channel_id",
+                base: DataFrame | None = None) -> DataFrame:
+    """One table of the newest whole version, with all later changes.
+
+    ``key`` names the column that holds the id of the channel a row belongs
+    to. ``base`` is what the changes apply to while no whole version exists.
+    """
+    changes: list[str] = []
+    for commit in _commits(spark, root):
+        folder = f"{root.rstrip('/')}/{commit.version}"
+        if REPLACED in commit.tables.split(","):
+            changes.append(folder)
+        else:
+            base, changes = spark.read.parquet(f"{folder}/{name}"), []
+    if base is None:
+        raise NoVersion(root)
+    if not changes:
+        return base
+    rows, replaced = base.withColumn("_at", F.lit(0)), None
+    for at, folder in enumerate(changes, 1):
+        rows = rows.unionByName(spark.read.parquet(f"{folder}/{name}").withColumn("_at", F.lit(at)))
+        ids = spark.read.parquet(f"{folder}/{REPLACED}").withColumn("_since", F.lit(at))
+        replaced = ids if replaced is None else replaced.unionByName(ids)
+    last = replaced.groupBy(F.col("channel_id").alias("_id")).agg(F.max("_since").alias("_since"))
+    return (rows.join(last, F.col(key) == F.col("_id"), "left")
+            .where(F.col("_since").isNull() | (F.col("_at") >= F.col("_since")))
+            .select(*base.columns))

@@ -46,11 +46,10 @@ def test_view_percentiles_within_rank_tolerance(spark):
 
 
 def test_single_channel_filter_reaches_scan(spark):
-    d = data_dir("sf0.01")
-    df = reports.channel_videos(spark, d).filter("channel_id = 'UCCbdmYYwbAbVKbhp9gfeQo4'")
+    df = reports.channel_videos(spark, data_dir("sf0.01"), "UCCbdmYYwbAbVKbhp9gfeQo4")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
     plan = out.getvalue()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "ReadSchema" in plan and "Description" not in plan.split("ReadSchema")[1][:40]
+    assert "EqualTo(channel_id,UCCbdmYYwbAbVKbhp9gfeQo4)" in plan.split("PushedFilters")[1]
+    assert "comment_details" not in plan.split("ReadSchema")[1]
