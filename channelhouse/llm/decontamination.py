@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.llm import hashing
+from channelhouse.llm.memory import give_back_memory
 
 PARTS = ((0, 21), (21, 21), (42, 22))  # first bit and width of each part
 PART_ERRORS = 2
@@ -190,6 +191,7 @@ def leaks_in(items: Items, at_least: float = 0.8) -> Column:
                         best[doc][item] = max(best[doc].get(item, (0.0, 0)), (alike, first - start))
                 out += [[{"item_id": known_ids[i], "similarity": s, "first_word": -w}
                          for i, (s, w) in sorted(found_items.items())] for found_items in best]
+        give_back_memory()
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()),
                                                  ("first_word", pa.int64())])))
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.llm import hashing
 from channelhouse.llm.components import connected_components
+from channelhouse.llm.memory import give_back_memory
 from channelhouse.session import new_work_dir
 
 CHUNKS, CHUNK_VALUES = 8, 4
@@ -75,6 +76,7 @@ def _indexed(size: int):
             digests.append(hashlib.blake2b(distinct.tobytes(), digest_size=16).digest())
             if len(distinct):
                 keys.append(lookup_keys(signature(distinct)).view(np.int64))
+        give_back_memory()
         width = CHUNKS * CHUNK_VALUES
         ends = np.concatenate([[0], np.cumsum(np.array(counts, dtype=np.int64) > 0) * width])
         flat = np.concatenate(keys) if keys else np.zeros(0, dtype=np.int64)
@@ -89,7 +91,9 @@ def _packed_sets(size: int):
     """Column function: the set itself, 8 bytes for each hash."""
     @F.arrow_udf("binary")
     def pack(text: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in _sets(text, size)], pa.binary())
+        packed = pa.array((s.tobytes() for s in _sets(text, size)), pa.binary())
+        give_back_memory()
+        return packed
     return pack
 
 

@@ -13,19 +13,22 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from channelhouse.llm.memory import give_back_memory
+
 SPACE = "▁"  # stands for a space inside pieces
 NEVER = float("inf")
 # Words whose encoding, and pairs of pieces whose order, a worker remembers at once.
 KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
+TEXTS_AT_ONCE = 200  # results are handed on in batches of this size
 
 
 class Rules(NamedTuple):
@@ -243,17 +246,21 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     Repeated rows are encoded each.
     """
     spread = docs.sparkSession.sparkContext.broadcast(read_rules(model_path))
+    docs = docs.select("doc_id", "text")
 
-    def both_ways(text: pa.Array) -> pa.Array:
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _compiled(spread.value)
-        ids = [transducer.encode(t.as_py() or "") for t in text]
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())),
-             pa.array((transducer.decode(i) for i in ids), pa.string())], names=["ids", "text"])
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [transducer.encode(t.as_py() or "") for t in part.column(1)]
+                sizes = pa.array(map(len, ids), pa.int32())
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))), sizes,
+                     pa.array((transducer.decode(i) for i in ids), pa.string())],
+                    names=["doc_id", "ids", "n_tokens", "text"])
+            give_back_memory()
 
-    both_ways.__annotations__ = {"text": pa.Array, "return": pa.Array}
-    column = F.arrow_udf(both_ways, "struct<ids:array<int>,text:string>")
-    return docs.select("doc_id", column("text").alias("e")).select(
-        "doc_id", "e.ids", F.size("e.ids").alias("n_tokens"), "e.text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(both_ways, f"doc_id {kind}, ids array<int>, n_tokens int, text string")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.llm import hashing, linear
+from channelhouse.llm.memory import give_back_memory
 from channelhouse.llm.training import SAMPLE_ROWS, fit, labelled_sample
 
 # Seed words of the narrow categories, in chain order; the last category is "toxic".
@@ -133,6 +134,7 @@ def toxicity_column(chain: Chain) -> Column:
                     known.append(float(linear.probability(
                         total + model.intercept + float(np.dot(link, known) if known else 0.0))))
                 out.append(known)
+        give_back_memory()
         table = np.array(out, dtype=np.float64).reshape(-1, len(CATEGORIES))
         return pa.StructArray.from_arrays([pa.array(table[:, k]) for k in range(len(CATEGORIES))],
                                           names=list(CATEGORIES))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 import pickle
 from collections.abc import Callable
 from typing import Any
@@ -11,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.llm.memory import give_back_memory
+
 SAMPLE_ROWS = 10_000
 
 
@@ -25,22 +26,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label")
 
 
-def _give_back_memory() -> None:
-    """Return freed memory to the machine, where the C library can (glibc).
-
-    A worker lives on after training, beside the memory that later stages need.
-    """
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def fit(sample: DataFrame, learn: Callable[[list[str | None], list[float]], Any]) -> Any:
     """Run ``learn`` on the sample inside one task and bring back what it returns."""
     def task(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         model = learn(table.column("text").to_pylist(), table.column("label").to_pylist())
-        _give_back_memory()
+        give_back_memory()
         return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     rows = sample.groupBy().applyInArrow(task, "model binary").collect()
