@@ -53,24 +53,34 @@ def features(texts: list[str | None]) -> Iterator[np.ndarray]:
             yield table[a:b].ravel()
 
 
-def _telling(rows: linear.Rows, labels: np.ndarray, chosen: np.ndarray) -> linear.Rows:
+def _present(features_of: list[np.ndarray]) -> linear.Rows:
+    """Rows that say which features each text has; all values are one 1 in memory."""
+    first = np.cumsum([0, *map(len, features_of)])
+    index = np.concatenate(features_of) if features_of else np.zeros(0, np.int32)
+    return linear.Rows(first, index, np.broadcast_to(1.0, len(index)))
+
+
+def _text_counts(features_of: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """How many of the chosen texts have each feature."""
+    counts = np.zeros(1 << linear.BITS, dtype=np.int64)
+    for i in chosen:
+        counts[features_of[i]] += 1
+    return counts
+
+
+def _telling(features_of: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray) -> linear.Rows:
     """Rows with only the features that occur clearly more, or less, in labelled texts.
 
     The test compares the two shares of texts that have a feature; it counts from
     ``CLEARLY`` standard errors on, which chance alone hardly ever reaches.
     """
-    picked = np.zeros(len(labels), dtype=bool)
-    picked[chosen] = True
-    owner = np.repeat(np.arange(len(labels)), np.diff(rows.first))
-    size = 1 << linear.BITS
-    marked = np.bincount(rows.index[(picked & (labels > 0))[owner]], minlength=size)
-    plain = np.bincount(rows.index[(picked & (labels <= 0))[owner]], minlength=size)
+    marked = _text_counts(features_of, chosen[labels[chosen] > 0])
+    plain = _text_counts(features_of, chosen[labels[chosen] <= 0])
     n_marked, n_plain = max(1, int((labels[chosen] > 0).sum())), max(1, int((labels[chosen] <= 0).sum()))
     share = (marked + plain) / (n_marked + n_plain)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_marked + 1 / n_plain))
-    kept = (np.abs(marked / n_marked - plain / n_plain) >= CLEARLY * error)[rows.index]
-    ends = np.concatenate([[0], np.cumsum(kept)])
-    return linear.Rows(ends[rows.first], rows.index[kept], rows.value[kept])
+    kept = np.abs(marked / n_marked - plain / n_plain) >= CLEARLY * error
+    return _present([own[kept[own]] for own in features_of])
 
 
 def _with_links(rows: linear.Rows, earlier: list[np.ndarray]) -> linear.Rows:
@@ -87,11 +97,11 @@ def _with_links(rows: linear.Rows, earlier: list[np.ndarray]) -> linear.Rows:
 
 def learn(texts: list[str | None], toxic: list[float]) -> Chain:
     """Train the chain; each category's out-of-fold probabilities feed the later ones."""
-    distinct = [np.unique(found) for found in features(texts)]
-    common = np.bincount(np.concatenate(distinct) if distinct else np.zeros(0, np.int64),
-                         minlength=1 << linear.BITS) >= LEAST_TEXTS
+    distinct = [np.unique(found).astype(np.int32) for found in features(texts)]
+    common = _text_counts(distinct, np.arange(len(distinct))) >= LEAST_TEXTS
     common[-len(CATEGORIES):] = False  # these places hold the links
-    rows = linear.Rows.of([(own[common[own]], np.ones(int(common[own].sum()))) for own in distinct])
+    for i, own in enumerate(distinct):
+        distinct[i] = own[common[own]]
     toxic_labels = np.array(toxic, dtype=np.float64)
     marks = [np.array([bool(re.search("|".join(seeds), text or "", re.I)) for text in texts])
              for seeds in SEEDS.values()]
@@ -102,7 +112,7 @@ def learn(texts: list[str | None], toxic: list[float]) -> Chain:
     everything = np.arange(len(texts))
 
     def fitted(category: np.ndarray, chosen: np.ndarray) -> linear.Model:
-        return linear.train(_with_links(_telling(rows, category, chosen), earlier), category, chosen,
+        return linear.train(_with_links(_telling(distinct, category, chosen), earlier), category, chosen,
                             epochs=10, alpha=0.5, l1=0.1)
 
     for category in [*labels, toxic_labels]:
@@ -114,8 +124,11 @@ def learn(texts: list[str | None], toxic: list[float]) -> Chain:
             unseen = np.zeros(len(texts))
             for k in range(FOLDS if len(texts) else 0):
                 part = fitted(category, np.flatnonzero(fold != k))
-                unseen[fold == k] = linear.probability(
-                    linear.margins(_with_links(rows, earlier), part))[fold == k]
+                held_out = np.flatnonzero(fold == k)
+                for at in range(0, len(held_out), 500):
+                    some = held_out[at:at + 500]
+                    rows = _with_links(_present([distinct[i] for i in some]), [e[some] for e in earlier])
+                    unseen[some] = linear.probability(linear.margins(rows, part))
             earlier.append(unseen)
     return Chain(tuple(models), tuple(links))
 
