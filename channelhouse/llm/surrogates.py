@@ -60,13 +60,19 @@ class Permutation:
         return self._walk((self._walk(value, True) + 1) % self.size, False) if self.size > 1 else value
 
 
+def _small(text: str) -> str:
+    """Lower case with every letter at its place."""
+    small = text.lower()
+    return small if len(small) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def reshaped(text: str, key: bytes, domain: str, choices: Callable[[int, str], str]) -> str:
     """Replace the characters of ``text``; ``choices`` gives those that may stand at a place.
 
     Case is kept and does not matter: the same text in another case has the same
     surrogate in that case.
     """
-    small = text.lower() if len(text.lower()) == len(text) else text
+    small = _small(text)
     places = [(i, kinds) for i, c in enumerate(small) if len(kinds := choices(i, c)) > 1 and c in kinds]
     value = 0
     for i, kinds in places:
@@ -76,7 +82,7 @@ def reshaped(text: str, key: bytes, domain: str, choices: Callable[[int, str], s
     out = list(text)
     for i, kinds in reversed(places):
         value, k = divmod(value, len(kinds))
-        out[i] = kinds[k].upper() if text[i].isupper() else kinds[k]
+        out[i] = kinds[k].upper().replace("SS", "ẞ") if text[i].isupper() else kinds[k]
     return "".join(out)
 
 
@@ -195,9 +201,12 @@ def replaced(text: str, key: bytes) -> tuple[str, list[dict]]:
 
 
 def _canonical(kind: str, text: str) -> str:
-    """What makes two spellings the same entity."""
-    text = text.lower() if kind in ("email", "person") else text
-    return re.sub(r"\W", "", text) if kind in ("phone", "card") else text
+    """What makes two spellings the same entity; just these must have one surrogate."""
+    if kind == "address":
+        return ".".join(str(int(octet)) for octet in text.split("."))
+    if kind in ("phone", "card"):
+        return "+" * text.startswith("+") + re.sub(r"\W", "", text)
+    return _small(text) if kind in ("email", "person") else text
 
 
 def _pairs(key: bytes) -> Callable[[pa.Array], pa.Array]:

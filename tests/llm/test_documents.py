@@ -98,6 +98,16 @@ def test_surrogates_keep_type_identity_and_distinctness(frame, odd_rows):
     assert surrogates.with_surrogates(frame(odd_rows), b"key").where("n_entities > 0").count() == 0
 
 
+# Personal data below is made up for the test.
+def test_spellings_of_one_entity_share_a_surrogate_and_others_do_not(frame):
+    rows = [(1, "at 1.02.3.4 now"), (2, "at 1.2.3.4 now"), (3, "call +47 12 34 56 78"), (4, "call 471-234-5678"),
+            (5, "Mr MUÇAÇEÑI"), (6, "Mr Muçaçeñi"), (7, "İAB@mail.example.com"), (8, "İab@mail.example.com")]
+    got = {r.doc_id: r.text for r in surrogates.with_surrogates(frame(rows), b"key", tries=1).collect()}
+    assert got[1] == got[2] != "at 1.2.3.4 now"
+    assert "".join(filter(str.isdigit, got[3])) != "".join(filter(str.isdigit, got[4]))
+    assert got[5].lower() == got[6].lower() and got[7].lower() == got[8].lower()
+
+
 def test_permutation_is_one_cycle_free_of_fixed_points():
     for size in (2, 3, 10, 97, 1000):
         moved = [surrogates.Permutation(b"k", "d", size)(i) for i in range(size)]
