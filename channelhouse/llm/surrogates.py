@@ -28,6 +28,7 @@ ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòó
              "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 _CLASS_OF = {c: alphabet for alphabet in ALPHABETS for c in alphabet}
 _LATIN = "abcdefghijklmnopqrstuvwxyz"
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Permutation:
@@ -141,7 +142,7 @@ def person(text: str, key: bytes) -> str:
     """Each name on its own, so that a surname alone still matches the full name."""
     def one(name: str) -> str:
         return reshaped(name, key, "person", lambda i, c: c if i == len(name) - 1 else _CLASS_OF.get(c, c))
-    return re.sub(r"[^\W\d_]+", lambda m: one(m[0]), text)
+    return LETTERS.sub(lambda m: one(m[0]), text)
 
 
 class Kind(NamedTuple):
@@ -177,14 +178,33 @@ class Entity(NamedTuple):
     kind: Kind
 
 
+def _mentions(text: str, found: list[Entity]) -> Iterator[Entity]:
+    """Names of the persons in ``found`` where they stand without a title, also with a genitive s."""
+    persons = [e for e in found if e.kind.name == "person"]
+    names = {form for e in persons for name in LETTERS.findall(text[e.start:e.end])
+             for form in (name, name.upper(), name.capitalize())}
+    ends = [0, *(e.end for e in found)]
+    for start, end in zip(ends, [*(e.start for e in found), len(text)]) if names else ():
+        for m in LETTERS.finditer(text, start, end):
+            if m[0] in names:
+                yield Entity(*m.span(), persons[0].kind)
+            elif m[0][-1] in "sS" and m[0][:-1] in names:
+                yield Entity(m.start(), m.end() - 1, persons[0].kind)
+
+
 def entities(text: str) -> list[Entity]:
-    """Entities of one text in order, without overlaps."""
+    """Entities of one text in order, without overlaps.
+
+    Persons are found by a title; from then on each of their names counts
+    anywhere in the text.
+    """
     found: list[Entity] = []
     for kind in KINDS:
         if kind.hint.search(text):
             found += [Entity(*m.span(1), kind) for m in kind.pattern.finditer(text)
                       if not any(e.start < m.end(1) and m.start(1) < e.end for e in found)]
-    return sorted(found, key=lambda e: e.start)
+    found.sort(key=lambda e: e.start)
+    return sorted([*found, *_mentions(text, found)], key=lambda e: e.start)
 
 
 def replaced(text: str, key: bytes) -> tuple[str, list[dict]]:

@@ -108,6 +108,17 @@ def test_spellings_of_one_entity_share_a_surrogate_and_others_do_not(frame):
     assert got[5].lower() == got[6].lower() and got[7].lower() == got[8].lower()
 
 
+# The persons below are made up for the test.
+def test_names_without_a_title_get_the_surrogate_of_the_titled_name(frame):
+    text = "Berg? Yes: Mrs. Anna Berg arrived. Berg said ANNA BERG and Annas car, berg.anna@mail.example.com, Bergen."
+    got, = surrogates.with_surrogates(frame([(1, text)]), b"key").collect()
+    anna, berg = (surrogates.LETTERS.findall(got.text)[k] for k in (3, 4))
+    assert not {"Anna", "Berg"} & {anna, berg}
+    assert got.text.startswith(f"{berg}? Yes: Mrs. {anna} {berg} arrived. {berg} said "
+                               f"{anna.upper()} {berg.upper()} and {anna}s car, ")
+    assert got.text.endswith(", Bergen.") and got.n_entities == 7
+
+
 def test_permutation_is_one_cycle_free_of_fixed_points():
     for size in (2, 3, 10, 97, 1000):
         moved = [surrogates.Permutation(b"k", "d", size)(i) for i in range(size)]
