@@ -11,7 +11,9 @@ own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,12 +35,15 @@ BLOCKS = CONTAINERS | frozenset(
     " figure figcaption address details summary hr header footer nav aside form fieldset".split())
 # Elements that are never part of the main text.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
-# Words in a class, id or role that mark an element as not part of the main text.
+# Words in a class, id or role that mark an element as not part of the main text,
+# unless one of LAYOUT_WORDS goes before, as in has-sidebar.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent"
     " contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation"
     " newsletter notice overlay pagination popup promo promoted promotion related replies respond"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+LAYOUT_WORDS = frozenset("has have no not with without hide".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag that ends an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                 "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -46,7 +51,10 @@ WORD = re.compile(r"[a-z]+")
 
 
 class Block:
-    """A run of text without a block boundary, and the containers around it."""
+    """A run of text without a block boundary, and the containers around it.
+
+    While a page is read, each part also says whether it is linked and what sets it aside.
+    """
 
     __slots__ = ("inside", "linked", "parts")
 
@@ -54,16 +62,57 @@ class Block:
         self.inside, self.parts, self.linked = inside, [], 0
 
 
-def _attributes(attrs: str) -> tuple[str, bool]:
-    """Generalised class of an element, and whether it is set aside from the text."""
+class Aside(NamedTuple):
+    """An element that its tag or attributes set aside from the text."""
+
+    number: int
+    by_tag: bool
+
+
+def _set_aside(names: str) -> bool:
+    for name in names.split():
+        for word in WORD.findall(name):
+            if word in LAYOUT_WORDS:
+                break
+            if word in ASIDE_WORDS:
+                return True
+    return False
+
+
+def _attributes(attrs: str) -> tuple[str, bool, bool]:
+    """Generalised class of an element, whether it is hidden, and whether its names set it aside."""
     if not attrs.strip():
-        return "", False
+        return "", False, False
     found = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in ATTRIBUTE.finditer(attrs)}
-    words = WORD.findall(" ".join(found.get(k, "") for k in ("class", "id", "role")))
     hidden = ("hidden" in found or found.get("aria-hidden") == "true"
               or "display:none" in found.get("style", "").replace(" ", ""))
-    return ".".join(sorted(set(WORD.findall(found.get("class", ""))))), (
-        hidden or not ASIDE_WORDS.isdisjoint(words))
+    return ".".join(sorted(set(WORD.findall(found.get("class", ""))))), hidden, _set_aside(
+        " ".join(found.get(k, "") for k in ("class", "id", "role")))
+
+
+def _wrappers(blocks: list[Block], mains: list[tuple[Aside, ...]], articles: dict[int, tuple[Aside, ...]],
+              headings: list[tuple[str, tuple[Aside, ...]]]) -> set[Aside]:
+    """Elements set aside that hold the main text all the same, so that they must stay.
+
+    These are all around a main element. Of those not set aside by their tag, they
+    are also all around the longest article, and those with most of the running
+    text, if a heading of the page's highest level is in them: a layout's wrapper
+    has it, a long list of comments doesn't.
+    """
+    total, held, long = 0, Counter(), Counter()
+    for block in blocks:
+        for piece, linked, asides in block.parts:
+            if not linked and not any(a.by_tag for a in asides):
+                size = len(piece.strip())
+                total += size
+                held.update(dict.fromkeys(asides, size))
+                long.update(dict.fromkeys(articles.keys() & block.inside, size))
+    top = min((tag for tag, _ in headings), default=None)
+    titled = {a for tag, asides in headings if tag == top for a in asides}
+    longest = max(long, key=lambda n: (long[n], -n), default=None)
+    return {a for asides in mains for a in asides} | {
+        a for a in articles.get(longest, ()) if not a.by_tag} | {
+        a for a, size in held.items() if 2 * size > total and (top is None or a in titled or size == total)}
 
 
 def parse(html: str) -> tuple[list[str], list[Block]]:
@@ -72,23 +121,25 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
     blocks = [Block((0,))]
     # Open elements: tag, container number or -1, set aside, link.
     stack: list[tuple[str, int, bool, bool]] = []
-    inside, aside, links, at = (0,), 0, 0, 0
+    inside, links, at = (0,), 0, 0
+    asides: tuple[Aside, ...] = ()
+    mains: list[tuple[Aside, ...]] = []
+    articles: dict[int, tuple[Aside, ...]] = {}
+    headings: list[tuple[str, tuple[Aside, ...]]] = []
 
     def text(piece: str) -> None:
-        if not aside and piece:
-            piece = unescape(piece)
-            blocks[-1].parts.append(piece)
-            blocks[-1].linked += len(piece) if links else 0
+        if piece:
+            blocks[-1].parts.append((unescape(piece), links > 0, asides))
 
     def cut() -> None:
         if blocks[-1].parts or blocks[-1].inside != inside:
             blocks.append(Block(inside))
 
     def close(depth: int) -> None:
-        nonlocal inside, aside, links
+        nonlocal inside, asides, links
         while len(stack) > depth:
             tag, number, set_aside, link = stack.pop()
-            aside, links = aside - set_aside, links - link
+            asides, links = asides[:-1] if set_aside else asides, links - link
             inside = inside[:-1] if number >= 0 else inside
             if tag in BLOCKS:
                 cut()
@@ -121,17 +172,30 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
                     break
                 if stack[depth][0] in BLOCKS:
                     break
-        classes, marked = _attributes(m["attrs"])
-        set_aside, number = tag in ASIDE_TAGS or (marked and tag not in ("html", "body")), -1
+        classes, hidden, named = _attributes(m["attrs"])
+        set_aside, number = tag in ASIDE_TAGS or ((hidden or named) and tag not in ("html", "body")), -1
+        if set_aside:
+            asides = (*asides, Aside(m.start(), tag in ASIDE_TAGS and tag != "form"))
         if tag in CONTAINERS:
             number = len(paths)
             paths.append(f"{paths[inside[-1]]}/{tag}{'.' + classes if classes else ''}")
             inside = (*inside, number)
+            if tag == "main" and not hidden:
+                mains.append(asides)
+            if tag == "article" and not set_aside:
+                articles[number] = asides
+        if tag in HEADINGS:
+            headings.append((tag, asides))
         stack.append((tag, number, set_aside, tag == "a"))
-        aside, links = aside + set_aside, links + (tag == "a")
+        links += tag == "a"
         if tag in BLOCKS:
             cut()
     text(html[at:])
+    stay = _wrappers(blocks, mains, articles, headings)
+    for block in blocks:
+        kept = [(piece, linked) for piece, linked, around in block.parts if stay.issuperset(around)]
+        block.parts = [piece for piece, _ in kept]
+        block.linked = sum(len(piece) for piece, linked in kept if linked)
     return paths, [b for b in blocks if b.parts]
 
 

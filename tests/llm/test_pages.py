@@ -1,4 +1,6 @@
-from channelhouse.llm.extraction import extract_pages
+import pytest
+
+from channelhouse.llm.extraction import extract_pages, main_text, parse
 
 # Pages made up for the test: one site with a marked container, one page per oddity.
 PAGE = ("<html><head><title>T</title><style>p{}</style><script>var a='<p>no</p>'</script></head><body>"
@@ -21,3 +23,19 @@ def test_main_text_by_host_path(spark):
     assert got[12] == "Only <this>"
     assert got[13] == "Another kind of page"
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<main class='no-comments'>", "</main>"),
+    ("<div id='page-with-header'>", "</div>"), ("<div class='layout sidebar-right'><article>", "</article></div>"),
+    ("<div class='content sidebar'>", "</div>"), ("<form id=f><main class=social>", "</main></form>")])
+def test_layout_names_do_not_set_the_article_aside(start, end):
+    html = (f"<body><nav><a href=/>Home</a></nav>{start}<h1>Title</h1><p>{'Some text. ' * 20}</p>"
+            f"<div class='sidebar'><p>Elsewhere</p></div>{end}<footer>Bottom</footer></body>")
+    assert main_text(*parse(html), None) == "Title\n\n" + " ".join(["Some text."] * 20)
+
+
+def test_long_comments_stay_aside():
+    html = ("<body><div class=post><h1>Title</h1><p>Short text</p></div><div id=comments class='comments-area'>"
+            f"<h2>Two replies</h2><article class='comment-body'><p>{'I say. ' * 90}</p></article></div></body>")
+    assert main_text(*parse(html), None) == "Title\n\nShort text"
