@@ -4,8 +4,8 @@ Every page scores its containers: how much text they hold outside menus,
 notices and the like, and how little of it is links. A container is named by
 its path of tags and classes, with digits left out, so that it means the same
 on every page of a site. Each host's pages vote on the path, and every page is
-then read again at the host's winning path. A page without that path keeps its
-own best container.
+then read again at the host's winning path; of paths with the same text, the
+innermost wins. A page without that path keeps its own best container.
 """
 
 from __future__ import annotations
@@ -200,11 +200,7 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
 
 
 def scores(paths: list[str], blocks: list[Block]) -> dict[str, float]:
-    """Text that each container path holds, as a share of the page, less links and depth lost.
-
-    A container loses what lies outside it twice over, so the smallest one that
-    still holds nearly all running text wins.
-    """
+    """Running text less links that each container path holds, as a share of the page."""
     weight = {}
     total = 0.0
     for block in blocks:
@@ -213,15 +209,14 @@ def scores(paths: list[str], blocks: list[Block]) -> dict[str, float]:
         total += max(value, 0.0)
         for number in block.inside:
             weight[paths[number]] = weight.get(paths[number], 0.0) + value
-    return {path: value / total + 0.002 * path.count("/") for path, value in weight.items()
-            if path and value > 0} if total else {}
+    return {path: value / total for path, value in weight.items() if path and value > 0} if total else {}
 
 
 def main_text(paths: list[str], blocks: list[Block], path: str | None) -> str:
     """Blocks inside the containers at ``path``, or in the page's own best ones."""
     if path not in paths:
         own = scores(paths, blocks)
-        path = max(own, key=lambda p: (own[p], p), default="")
+        path = max(own, key=lambda p: (own[p], p.count("/"), p), default="")
     chosen = {number for number, known in enumerate(paths) if known == path}
     joined = (" ".join("".join(b.parts).split()) for b in blocks if not chosen.isdisjoint(b.inside))
     return "\n\n".join(piece for piece in joined if piece)
@@ -252,8 +247,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     read = F.arrow_udf(text_at, "string")
     own = pages.select("page_id", "url", "html", host.alias("host"))
     votes = (own.select("host", F.explode(scored("html")).alias("c"))
-             .groupBy("host", "c.path").agg(F.sum(F.col("c.score").cast("decimal(38,6)")).alias("score")))
-    winners = votes.groupBy("host").agg(F.max(F.struct("score", "path")).alias("best")).select(
+             .groupBy("host", "c.path").agg(F.sum(F.col("c.score").cast("decimal(38,12)")).alias("score")))
+    depth = F.size(F.split("path", "/")).alias("depth")
+    winners = votes.groupBy("host").agg(F.max(F.struct("score", depth, "path")).alias("best")).select(
         "host", F.col("best.path").alias("path"))
     return own.join(winners, "host", "left").select(
         "page_id", "url", read("html", "path").alias("text"), "path")

@@ -39,3 +39,13 @@ def test_long_comments_stay_aside():
     html = ("<body><div class=post><h1>Title</h1><p>Short text</p></div><div id=comments class='comments-area'>"
             f"<h2>Two replies</h2><article class='comment-body'><p>{'I say. ' * 90}</p></article></div></body>")
     assert main_text(*parse(html), None) == "Title\n\nShort text"
+
+
+def test_headings_stay_whatever_the_length_of_the_article(spark):
+    page = ("<body><div id=wrap><article><h1>A heading of the page</h1><div class=body><p>%s</p></div></article>"
+            "</div></body>")
+    rows = [(n, f"https://site{n}.example/", page % ("word " * n).strip()) for n in (10, 1_000, 100_000)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for row in extract_pages(pages).collect():
+        assert row.text == "A heading of the page\n\n" + ("word " * row.page_id).strip()
+        assert row.path == "/body/div/article"
