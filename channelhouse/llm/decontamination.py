@@ -1,20 +1,17 @@
-"""Find benchmark passages in documents by fingerprints of item-sized windows.
-
-Benchmark items of about one length share a window size: the number of words of
-the shortest. An item is fingerprinted (64-bit SimHash over word pairs) over its
-leading and its trailing window, and a document over every window of that size.
-The bits are split into three parts; two fingerprints that differ in at most 8
-bits differ in at most two bits of some part, so a table of all such values of
-each part finds every pair within that radius. Each find is then checked word
-for word: runs of five words, weighted by how few items hold them, must agree to
-0.8 or more between the item and the document's words at that place.
+"""Find benchmark passages in documents by the rare word runs that they must share.
+
+An item and a document's words at some place, as many as the item has, are alike
+if their runs of five words, weighted by how few items hold them, agree to 0.8 or
+more. Then they share one of the item's rarest runs, once these make up over a
+fifth of its weight. So only places around such runs are looked at, and none is
+missed. There, a window of the item's size slides over the document word by word,
+and the best place counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import combinations
+from collections import Counter, defaultdict
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +22,8 @@ from pyspark.sql import functions as F
 from channelhouse.llm import hashing
 from channelhouse.llm.memory import give_back_memory
 
-PARTS = ((0, 21), (21, 21), (42, 22))  # first bit and width of each part
-PART_ERRORS = 2
-RADIUS = len(PARTS) * (PART_ERRORS + 1) - 1
 RUN = 5
-CLASS_RATIO = 1.5
 ITEMS_AT_ONCE = 5_000
-CHUNK = 16_384  # windows fingerprinted at once
 
 
 class Items(NamedTuple):
@@ -42,95 +34,13 @@ class Items(NamedTuple):
     weights: dict[int, float]
 
 
-def simhashes(features: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """For each window size the 64-bit SimHash of every window of successive features."""
-    narrow = np.uint8 if max(sizes) < 256 else np.int32
-    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).astype(narrow, copy=False)
-    sums = [bits]  # over 1, 2, 4, ... features
-    while 2 ** len(sums) <= max(sizes):
-        half = 2 ** (len(sums) - 1)
-        sums.append(sums[-1][:-half] + sums[-1][half:])
-    for size in sizes:
-        count, at = max(0, len(features) - size + 1), 0
-        total = np.zeros((count, 64), dtype=narrow)
-        for power, part in enumerate(sums):
-            if size >> power & 1:
-                total += part[at:at + count]
-                at += 2 ** power
-        yield np.packbits((total > size // 2).ravel()).view(np.uint64)
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return hashing.mix(words[:-1] * np.uint64(3) + words[1:])
-
-
-def _part(prints: np.ndarray, first: int, width: int) -> np.ndarray:
-    return ((prints >> np.uint64(first)) & np.uint64((1 << width) - 1)).astype(np.int64)
-
-
-class _Class(NamedTuple):
-    size: int                  # words in a window
-    prints: np.ndarray         # fingerprints of the items' windows
-    items: np.ndarray          # whose they are
-    trailing: np.ndarray       # whether the window is the item's last
-    tables: list[np.ndarray]   # for each part, whether a value is near enough
-
-
-@lru_cache(maxsize=2)
-def _classes(words: tuple[bytes, ...]) -> list[_Class]:
-    """Window sizes with their lookup tables; made once for each worker."""
-    lengths = np.array([len(w) // 8 for w in words])
-    order = [i for i in np.argsort(lengths, kind="stable") if lengths[i] >= RUN]
-    classes = []
-    while order:
-        size = int(lengths[order[0]])
-        members = [i for i in order if lengths[i] <= size * CLASS_RATIO]
-        order = order[len(members):]
-        prints = []
-        for i in members:
-            pairs = _pairs(np.frombuffer(words[i], dtype=np.uint64))
-            own, = simhashes(pairs, [size - 1])
-            prints += [own[0], own[-1]]
-        prints = np.array(prints, dtype=np.uint64)
-        tables = []
-        for first, width in PARTS:
-            errors = [sum(1 << b for b in bits) for n in range(PART_ERRORS + 1)
-                      for bits in combinations(range(width), n)]
-            near = np.zeros(1 << width, dtype=bool)
-            for value in _part(prints, first, width):
-                near[value ^ np.array(errors)] = True
-            tables.append(near)
-        classes.append(_Class(size, prints, np.repeat(members, 2),
-                              np.tile([False, True], len(members)), tables))
-    return classes
-
-
-def _near_windows(words: np.ndarray, classes: list[_Class]) -> Iterator[tuple[int, _Class, int]]:
-    """Windows within the radius of an item's: place, class, and number of the item's window."""
-    pairs = _pairs(words)
-    widest = max((known.size for known in classes), default=0)
-    for at in range(0, len(pairs) if classes else 0, CHUNK):
-        part = pairs[at:at + CHUNK + widest]
-        fitting = [known for known in classes if known.size <= len(part) + 1]
-        if not fitting:
-            return
-        for known, prints in zip(fitting, simhashes(part, [known.size - 1 for known in fitting])):
-            prints = prints[:CHUNK]
-            near = np.zeros(len(prints), dtype=bool)
-            for (first, width), table in zip(PARTS, known.tables):
-                near |= table[_part(prints, first, width)]
-            places = np.flatnonzero(near)
-            for k in range(0, len(places), 4096):
-                some = places[k:k + 4096]
-                apart = np.bitwise_count(prints[some, None] ^ known.prints[None, :])
-                for place, window in zip(*np.nonzero(apart <= RADIUS)):
-                    yield int(at + some[place]), known, int(window)
+def _run_hashes(words: np.ndarray) -> np.ndarray:
+    return hashing.joined([words[k:max(0, len(words) - RUN + 1) + k] for k in range(RUN)])
 
 
 def _runs(words: np.ndarray) -> dict[int, int]:
     """How often each run of five words occurs."""
-    runs = hashing.joined([words[k:len(words) - RUN + 1 + k] for k in range(RUN)])
-    values, counts = np.unique(runs, return_counts=True)
+    values, counts = np.unique(_run_hashes(words), return_counts=True)
     return dict(zip(values.tolist(), counts.tolist()))
 
 
@@ -163,34 +73,94 @@ def prepare(benchmark: DataFrame) -> list[Items]:
     return prepared
 
 
+def _seeds(bags: list[dict[int, int]], weights: dict[int, float], at_least: float) -> dict[int, list[int]]:
+    """Rare runs, and the items that are alike only to texts with one of their runs here."""
+    seeds = defaultdict(list)
+    for item, bag in enumerate(bags):
+        spare = (1 - at_least) * sum(weights[run] * n for run, n in bag.items())
+        for run in sorted(bag, key=lambda run: (-weights[run], run)):
+            seeds[run].append(item)
+            spare -= weights[run] * bag[run]
+            if spare < -1e-9:
+                break
+    return dict(seeds)
+
+
+def _best_start(runs: list[int], size: int, at_end: bool, bag: dict[int, int], weights: dict[int, float]) -> int:
+    """Where the window of ``size`` runs starts that is most like ``bag``.
+
+    At the end of a document, windows may reach beyond it.
+    """
+    most = max(weights.values())
+    own = sum(weights[run] * n for run, n in bag.items())
+    held: Counter[int] = Counter()
+    both = window = 0.0
+    best = (-1.0, 0)
+    for k in range(len(runs) + (size - 1 if at_end else 0)):
+        if k < len(runs):
+            run, weight = runs[k], weights.get(runs[k], most)
+            held[run] += 1
+            window += weight
+            both += weight if held[run] <= bag.get(run, 0) else 0.0
+        if k >= size:
+            run, weight = runs[k - size], weights.get(runs[k - size], most)
+            both -= weight if held[run] <= bag.get(run, 0) else 0.0
+            held[run] -= 1
+            window -= weight
+        if k >= size - 1:
+            best = max(best, (round(both / (own + window - both), 9), size - 1 - k))
+    return -best[1]
+
+
+def _places(hits: list[int], size: int, first: int, end: int) -> list[list[int]]:
+    """Stretches of runs from ``first`` to ``end`` with all windows of ``size`` runs around the hits."""
+    places: list[list[int]] = []
+    for hit in hits:
+        a, b = max(first, hit - size + 1), min(end, hit + size)
+        if places and a <= places[-1][1]:
+            places[-1][1] = b
+        else:
+            places.append([a, b])
+    return places
+
+
 def leaks_in(items: Items, at_least: float = 0.8) -> Column:
     """Column of the items found in ``text``: id, similarity and first word of the best place."""
-    known_ids, known_words, weights = items
+    ids, known_words, weights = items
+    known = [np.frombuffer(w, dtype=np.uint64) for w in known_words]
+    bags = [_runs(w) for w in known]
+    sizes = [len(w) - RUN + 1 for w in known]
+    seeds = _seeds(bags, weights, at_least)
+    rare = np.array(sorted(seeds), dtype=np.uint64)
+
+    def found_in(block: list[bytes]) -> list[list[dict]]:
+        found = hashing.words(block, hashing.LETTER_RUNS)
+        runs = _run_hashes(found.hash)
+        hits: dict[tuple[int, int], list[int]] = defaultdict(list)
+        near = np.minimum(np.searchsorted(rare, runs), len(rare) - 1)
+        for hit in np.flatnonzero(rare[near] == runs).tolist() if len(rare) else ():
+            doc = int(np.searchsorted(found.first, hit, "right")) - 1
+            if hit + RUN <= found.first[doc + 1]:  # else the run goes on into the next document
+                for item in seeds[int(runs[hit])]:
+                    hits[doc, item].append(hit)
+        out: list[list[dict]] = [[] for _ in block]
+        for (doc, item), own in sorted(hits.items()):
+            first, end = int(found.first[doc]), int(found.first[doc + 1])
+            best = (0.0, 0)
+            for a, b in _places(own, sizes[item], first, end - RUN + 1):
+                start = a + _best_start(runs[a:b].tolist(), sizes[item], b == end - RUN + 1, bags[item], weights)
+                there = _runs(found.hash[start:min(end, start + len(known[item]))])
+                best = max(best, (similarity(there, bags[item], weights), first - start))
+            if best[0] >= at_least:
+                out[doc].append({"item_id": ids[item], "similarity": best[0], "first_word": -best[1]})
+        return out
 
     def find(text: pa.Array) -> pa.Array:
-        classes = _classes(known_words)
-        bags: dict[int, dict[int, int]] = {}
         out = []
         for at in range(0, len(text), 500):
             texts = [(t or "").lower() for t in text.slice(at, 500).to_pylist()]
             for block in hashing.blocks(texts):
-                found = hashing.words(block, hashing.LETTER_RUNS)
-                best: list[dict[int, tuple[float, int]]] = [{} for _ in block]
-                for place, known, window in _near_windows(found.hash, classes):
-                    doc = int(np.searchsorted(found.first, place, "right")) - 1
-                    first, end = int(found.first[doc]), int(found.first[doc + 1])
-                    if place + known.size > end:
-                        continue  # the window runs on into the next document
-                    item = int(known.items[window])
-                    if item not in bags:
-                        bags[item] = _runs(np.frombuffer(known_words[item], dtype=np.uint64))
-                    length = len(known_words[item]) // 8
-                    start = max(first, place + known.size - length) if known.trailing[window] else place
-                    alike = similarity(_runs(found.hash[start:min(end, start + length)]), bags[item], weights)
-                    if alike >= at_least:
-                        best[doc][item] = max(best[doc].get(item, (0.0, 0)), (alike, first - start))
-                out += [[{"item_id": known_ids[i], "similarity": s, "first_word": -w}
-                         for i, (s, w) in sorted(found_items.items())] for found_items in best]
+                out += found_in(block)
         give_back_memory()
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()),
                                                  ("first_word", pa.int64())])))

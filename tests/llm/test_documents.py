@@ -1,11 +1,12 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from channelhouse.llm import decontamination, licences, pieces, quality, sharding, surrogates, toxicity
+from channelhouse.llm import decontamination, hashing, licences, pieces, quality, sharding, surrogates, toxicity
 from channelhouse.llm.queries import model_path
 
 
@@ -83,6 +84,32 @@ def test_leaks_equal_a_text_search(spark, frame, odd_rows):
     assert decontamination.leaks(frame(odd_rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_as_by_brute_force(spark, frame):
+    rnd = random.Random(5)
+    items = [[f"w{rnd.randrange(900)}" for _ in range(rnd.choice([15, 50, 59, 100]))] for _ in range(40)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    rows, texts = [], []
+    for i in range(400):
+        item = list(items[i % 40])
+        at = rnd.randrange(len(item))
+        item[at:at + rnd.randrange(3)] = [f"x{i}"] * rnd.randrange(1 + len(item) // 12)
+        texts.append([*(f"y{rnd.randrange(900)}" for _ in range(rnd.randrange(30))), *item, *["z"] * (i % 3 * 20)])
+        rows.append((i, " ".join(texts[-1])))
+    batch, = decontamination.prepare(benchmark)
+    known = {i: np.frombuffer(w, dtype=np.uint64) for i, w in zip(batch.ids, batch.words)}
+    want = {}
+    for i, text in rows:
+        words = hashing.words([text.encode()], hashing.LETTER_RUNS).hash
+        item = known[i % 40]
+        bags = (decontamination._runs(words[k:k + len(item)]) for k in range(len(words)))
+        best = max(decontamination.similarity(bag, decontamination._runs(item), batch.weights) for bag in bags)
+        if best >= 0.8:
+            want[i, i % 40] = round(best, 9)
+    found = decontamination.leaks(frame(rows), benchmark).collect()
+    got = {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found}
+    assert got == want and 100 < len(want) < 400
+
+
 # Personal data below is made up for the test.
 def test_surrogates_keep_type_identity_and_distinctness(frame, odd_rows):
     rows = [(1, "Write to Jo.Doe@mail.example.com or +1 (555) 123-4567."),
