@@ -26,39 +26,66 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Licence label: keyword, then the names by which notices call it, as patterns
-# over lower-case words joined by single spaces.
-NAMES = {
-    "mit": ("mit", r"(?:the )?mit(?: expat)?", r"expat mit"),
-    "apache-2": ("apache", r"(?:the )?apache(?: software)? licen[sc]e(?: version)? 2(?: 0)?",
-                 r"apache 2(?: 0)?", r"asl 2(?: 0)?"),
-    "apache-1": ("apache", r"(?:the )?apache(?: software)? licen[sc]e(?: version)? 1(?: [01])?"),
-    "gpl-2": ("gnu", r"(?:the )?gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?2(?: 0)?"),
-    "gpl-3": ("gnu", r"(?:the )?gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?3(?: 0)?"),
-    "gpl": ("gnu", r"(?:the )?gnu general public licen[sc]e", r"(?:the )?gnu gpl"),
-    "lgpl-2.1": ("lesser", r"(?:the )?gnu lesser general public licen[sc]e(?: version| v)? ?2(?: 1)?"),
-    "lgpl-3": ("lesser", r"(?:the )?gnu lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "agpl-3": ("affero", r"(?:the )?gnu affero general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    "bsd-2": ("bsd", r"(?:the )?(?:2|two) clause bsd", r"(?:the )?simplified bsd", r"(?:the )?freebsd"),
-    "bsd-3": ("bsd", r"(?:the )?(?:3|three) clause bsd", r"(?:the )?(?:new|modified|revised) bsd"),
-    "bsd": ("bsd", r"(?:the |a )?bsd(?: style)?"),
-    "mpl-2": ("mozilla", r"(?:the )?mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "mpl-1.1": ("mozilla", r"(?:the )?mozilla public licen[sc]e(?: version| v)? ?1(?: 1)?"),
-    "epl-2": ("eclipse", r"(?:the )?eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "epl-1": ("eclipse", r"(?:the )?eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
-    "cddl-1": ("distribution", r"(?:the )?common development and distribution licen[sc]e"),
-    "isc": ("isc", r"(?:the )?isc"),
-    "zlib": ("zlib", r"(?:the )?zlib(?: libpng)?"),
-    "boost-1": ("boost", r"(?:the )?boost software licen[sc]e(?: version| v)? ?1(?: 0)?"),
-    "artistic-2": ("artistic", r"(?:the )?artistic licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    "eupl-1.2": ("european", r"(?:the )?european union public licen[sc]e"),
-    "ofl-1.1": ("sil", r"(?:the )?sil open font licen[sc]e"),
-    "gfdl": ("gnu", r"(?:the )?gnu free documentation licen[sc]e"),
-    "unlicense": ("unlicense", r"(?:the )?unlicense"),
-    "wtfpl": ("wtfpl", r"(?:the )?wtfpl"),
-    "cc0-1": ("cc0", r"cc0(?: 1(?: 0)?)?(?: universal)?"),
-    "odbl": ("database", r"(?:the )?open database licen[sc]e"),
-}
+# A version after a short name, as in GPLv3, GPL-3.0 and GPL version 3.
+_V = r"(?: version| ?v)? ?"
+# Licence label, a keyword that all its patterns here contain, and the names by which
+# notices call it, as patterns over lower-case words joined by single spaces.
+NAMES = (
+    ("mit", "mit", r"(?:the )?mit(?: expat)?", r"expat mit"),
+    ("mit", "expat", r"(?:the )?expat"),
+    ("apache-2", "apache", r"(?:the )?apache(?: software)? licen[sc]e(?: version)? 2(?: 0)?",
+     rf"(?:the )?apache{_V}2(?: 0)?"),
+    ("apache-2", "asl", rf"(?:the )?asl{_V}2(?: 0)?"),
+    ("apache-1", "apache", r"(?:the )?apache(?: software)? licen[sc]e(?: version)? 1(?: [01])?",
+     rf"(?:the )?apache{_V}1(?: [01])?"),
+    ("gpl-2", "gnu", rf"(?:the )?gnu general public licen[sc]e(?: gpl)?{_V}2(?: 0)?"),
+    ("gpl-2", "gpl", rf"(?:the )?(?:gnu )?gpl{_V}2(?: 0)?"),
+    ("gpl-3", "gnu", rf"(?:the )?gnu general public licen[sc]e(?: gpl)?{_V}3(?: 0)?"),
+    ("gpl-3", "gpl", rf"(?:the )?(?:gnu )?gpl{_V}3(?: 0)?"),
+    ("gpl", "gnu", r"(?:the )?gnu general public licen[sc]e"),
+    ("gpl", "gpl", r"(?:the )?(?:gnu )?gpl"),
+    ("lgpl-2.1", "lesser", rf"(?:the )?gnu lesser general public licen[sc]e(?: lgpl)?{_V}2(?: 1)?"),
+    ("lgpl-2.1", "lgpl", rf"(?:the )?(?:gnu )?lgpl{_V}2(?: 1)?"),
+    ("lgpl-3", "lesser", rf"(?:the )?gnu lesser general public licen[sc]e(?: lgpl)?{_V}3(?: 0)?"),
+    ("lgpl-3", "lgpl", rf"(?:the )?(?:gnu )?lgpl{_V}3(?: 0)?"),
+    ("lgpl", "lesser", r"(?:the )?gnu lesser general public licen[sc]e"),
+    ("lgpl", "lgpl", r"(?:the )?(?:gnu )?lgpl"),
+    ("agpl-3", "affero", rf"(?:the )?gnu affero general public licen[sc]e(?: agpl)?{_V}3(?: 0)?"),
+    ("agpl-3", "agpl", rf"(?:the )?(?:gnu )?agpl{_V}3(?: 0)?"),
+    ("agpl", "affero", r"(?:the )?gnu affero general public licen[sc]e"),
+    ("agpl", "agpl", r"(?:the )?(?:gnu )?agpl"),
+    ("bsd-2", "bsd", r"(?:the )?(?:2|two) clause bsd", r"(?:the )?bsd (?:2|two) clause", r"(?:the )?simplified bsd",
+     r"(?:the )?freebsd"),
+    ("bsd-3", "bsd", r"(?:the )?(?:3|three) clause bsd", r"(?:the )?bsd (?:3|three) clause",
+     r"(?:the )?(?:new|modified|revised) bsd"),
+    ("bsd", "bsd", r"(?:the |a )?bsd(?: style)?"),
+    ("mpl-2", "mozilla", rf"(?:the )?mozilla public licen[sc]e(?: mpl)?{_V}2(?: 0)?"),
+    ("mpl-2", "mpl", rf"(?:the )?mpl{_V}2(?: 0)?"),
+    ("mpl-1.1", "mozilla", rf"(?:the )?mozilla public licen[sc]e(?: mpl)?{_V}1(?: 1)?"),
+    ("mpl-1.1", "mpl", rf"(?:the )?mpl{_V}1(?: 1)?"),
+    ("epl-2", "eclipse", rf"(?:the )?eclipse public licen[sc]e(?: epl)?{_V}2(?: 0)?"),
+    ("epl-2", "epl", rf"(?:the )?epl{_V}2(?: 0)?"),
+    ("epl-1", "eclipse", rf"(?:the )?eclipse public licen[sc]e(?: epl)?{_V}1(?: 0)?"),
+    ("epl-1", "epl", rf"(?:the )?epl{_V}1(?: 0)?"),
+    ("cddl-1", "distribution", r"(?:the )?common development and distribution licen[sc]e"),
+    ("cddl-1", "cddl", rf"(?:the )?cddl(?:{_V}1(?: [01])?)?"),
+    ("isc", "isc", r"(?:the )?isc"),
+    ("zlib", "zlib", r"(?:the )?zlib(?: libpng)?"),
+    ("boost-1", "boost", rf"(?:the )?boost software licen[sc]e{_V}1(?: 0)?"),
+    ("boost-1", "bsl", rf"(?:the )?bsl{_V}1 0"),
+    ("artistic-2", "artistic", rf"(?:the )?artistic(?: licen[sc]e)?{_V}2(?: 0)?"),
+    ("eupl-1.2", "european", r"(?:the )?european union public licen[sc]e"),
+    ("eupl-1.2", "eupl", rf"(?:the )?eupl(?:{_V}1 2)?"),
+    ("ofl-1.1", "sil", r"(?:the )?sil open font licen[sc]e"),
+    ("ofl-1.1", "ofl", rf"(?:the )?(?:sil )?ofl(?:{_V}1 1)?"),
+    ("gfdl", "gnu", r"(?:the )?gnu free documentation licen[sc]e"),
+    ("gfdl", "gfdl", r"(?:the )?(?:gnu )?gfdl"),
+    ("unlicense", "unlicense", r"(?:the )?unlicense"),
+    ("wtfpl", "wtfpl", r"(?:the )?wtfpl"),
+    ("cc0-1", "cc0", r"cc0(?: 1(?: 0)?)?(?: universal)?"),
+    ("odbl", "database", r"(?:the )?open database licen[sc]e"),
+    ("odbl", "odbl", r"(?:the )?odbl"),
+)
 # Creative Commons licences are named by their terms: codes and words.
 CC_TERMS = {
     "by": ("by", "attribution"),
@@ -92,7 +119,7 @@ class Rule(NamedTuple):
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """Every name in every wording, highest priority first; more specific names lead."""
-    names = [(label, word, name) for label, (word, *known) in NAMES.items() for name in known]
+    names = [(label, word, name) for label, word, *known in NAMES for name in known]
     for terms, (code, spelled) in reversed(CC_TERMS.items()):
         names += [(f"cc-{terms}", code.split()[0], rf"(?:cc|creative commons) {code}(?: [1-4](?: \d)?)?"),
                   (f"cc-{terms}", "commons", rf"(?:the )?creative commons {spelled}(?: [1-4](?: \d)?)?")]

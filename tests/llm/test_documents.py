@@ -63,6 +63,47 @@ def test_licence_notices(frame, odd_rows):
     assert licences.scan_licences(frame(odd_rows)).count() == len(odd_rows)
 
 
+# A notice by full name and one by short name for each licence.
+NOTICES = {
+    "mit": ("SPDX-License-Identifier: MIT", "under the Expat license"),
+    "apache-2": ("SPDX-License-Identifier: Apache-2.0", "licensed under the ASL 2.0"),
+    "apache-1": ("under the Apache License, version 1.1", "SPDX-License-Identifier: Apache-1.1"),
+    "gpl-2": ("under the GNU General Public License v2", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    "gpl-3": ("SPDX-License-Identifier: GPL-3.0-only", "available under GPLv3"),
+    "gpl": ("under the GNU General Public License", "licensed under the GPL"),
+    "lgpl-2.1": ("under the GNU Lesser General Public License v2.1", "SPDX-License-Identifier: LGPL-2.1"),
+    "lgpl-3": ("under the GNU Lesser General Public License (LGPL) version 3", "under LGPLv3"),
+    "lgpl": ("under the GNU Lesser General Public License", "under the LGPL"),
+    "agpl-3": ("under the GNU Affero General Public License v3", "SPDX-License-Identifier: AGPL-3.0"),
+    "agpl": ("under the GNU Affero General Public License", "under the AGPL"),
+    "bsd-2": ("under the simplified BSD license", "SPDX-License-Identifier: BSD-2-Clause"),
+    "bsd-3": ("under the 3-clause BSD license", "SPDX-License-Identifier: BSD-3-Clause"),
+    "bsd": ("under a BSD-style license", "BSD license"),
+    "mpl-2": ("under the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "mpl-1.1": ("under the Mozilla Public License 1.1", "SPDX-License-Identifier: MPL-1.1"),
+    "epl-2": ("under the Eclipse Public License v2.0", "SPDX-License-Identifier: EPL-2.0"),
+    "epl-1": ("under the Eclipse Public License 1.0", "SPDX-License-Identifier: EPL-1.0"),
+    "cddl-1": ("under the Common Development and Distribution License", "SPDX-License-Identifier: CDDL-1.0"),
+    "isc": ("under the ISC license", "SPDX-License-Identifier: ISC"),
+    "zlib": ("under the zlib/libpng license", "SPDX-License-Identifier: Zlib"),
+    "boost-1": ("under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"),
+    "artistic-2": ("under the Artistic License 2.0", "SPDX-License-Identifier: Artistic-2.0"),
+    "eupl-1.2": ("under the European Union Public Licence", "SPDX-License-Identifier: EUPL-1.2"),
+    "ofl-1.1": ("under the SIL Open Font License", "SPDX-License-Identifier: OFL-1.1"),
+    "gfdl": ("under the GNU Free Documentation License", "SPDX-License-Identifier: GFDL-1.3"),
+    "unlicense": ("released under the Unlicense", "SPDX-License-Identifier: Unlicense"),
+    "wtfpl": ("under the WTFPL", "SPDX-License-Identifier: WTFPL"),
+    "cc0-1": ("under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
+    "odbl": ("under the Open Database License", "SPDX-License-Identifier: ODbL-1.0"),
+}
+
+
+def test_each_licence_is_found_by_its_names():
+    assert NOTICES.keys() == {label for label, *_ in licences.NAMES}
+    got = {notice: licences.scan(f"Foo. {notice}. Bar")["labels"] for own in NOTICES.values() for notice in own}
+    assert got == {notice: label for label, own in NOTICES.items() for notice in own}
+
+
 def test_leaks_equal_a_text_search(spark, frame, odd_rows):
     rnd = random.Random(4)
     items = [" ".join(f"w{rnd.randrange(900)}" for _ in range(rnd.randrange(6, 70))) for _ in range(60)]
