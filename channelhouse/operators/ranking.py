@@ -35,7 +35,7 @@ def top_k_within(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 
 def rank_all_within(df: DataFrame, group: str, order: list[Column],
-                    rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Number every row within its group by ``order`` (1, 2, ... without gaps).
 
     ``order`` must end in a unique tie-breaker so the numbering is stable when
@@ -55,5 +55,5 @@ def rank_all_within(df: DataFrame, group: str, order: list[Column],
         "_g", "_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     joined = seq.join(offsets, on=F.col(group).eqNullSafe(F.col("_g"))
                       & (F.col("_pid") == F.col("_p")))
-    rank = (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast("int")
+    rank = (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast(rank_type)
     return joined.select(*df.columns, rank.alias(rank_col))
