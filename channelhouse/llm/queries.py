@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelhouse.llm import (decontamination, exact_dedup, extraction, licences, near_dedup, pieces,
+from channelhouse.llm import (decontamination, exact_dedup, extraction, licences, merkle, near_dedup, pieces,
                               quality, sharding, surrogates, toxicity)
 from channelhouse.sources.tables import read_table
 
@@ -76,3 +77,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with equal texts, and which of them stays."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on documents of which some were changed since.
+
+    In one document of five the capitals A-Z of the text are lower-cased; its
+    proof then leads to the root only if it had none.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", merkle.document_leaf().alias("leaf"),
+        F.when(changed, merkle.document_leaf(lowered)).alias("changed_leaf"))
+    found = merkle.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    return (merkle.manifest(leaves).withColumn("folded_root", found)
+            .select("doc_id", "leaf", "subroot", "root", merkle.siblings(F.col("proof")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+            .withColumn("proof_sha256", F.sha2(F.col("proof_sha256").cast("binary"), 256)))
