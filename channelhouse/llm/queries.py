@@ -8,8 +8,9 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelhouse.llm import (decontamination, exact_dedup, extraction, licences, merkle, near_dedup, pieces,
-                              quality, sharding, surrogates, toxicity)
+from channelhouse.llm import (decontamination, divergence, exact_dedup, extraction, licences, merkle, near_dedup,
+                              pieces, quality, sharding, surrogates, toxicity, warc)
+from channelhouse.session import new_work_dir
 from channelhouse.sources.tables import read_table
 
 SHARDS = 24
@@ -95,3 +96,16 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "leaf", "subroot", "root", merkle.siblings(F.col("proof")).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
             .withColumn("proof_sha256", F.sha2(F.col("proof_sha256").cast("binary"), 256)))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, then read every record back through the index."""
+    index = warc.write_archives(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "web-archives"))
+    return warc.read_records(index).select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"), "url")
+
+
+def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
