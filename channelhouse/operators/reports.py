@@ -327,8 +327,12 @@ def most_discussed_videos(comments: DataFrame, videos: DataFrame, n: int = 10) -
 
 def sentiment_distribution(scored: DataFrame) -> DataFrame:
     """Label counts per channel and each label's share of the channel's labelled comments."""
-    counts = (scored.filter(F.col("sentiment").isNotNull())
-              .groupBy("channel_id", "sentiment").agg(F.count(F.lit(1)).alias("comment_count")))
+    return label_shares(scored.filter(F.col("sentiment").isNotNull())
+                        .groupBy("channel_id", "sentiment").agg(F.count(F.lit(1)).alias("comment_count")))
+
+
+def label_shares(counts: DataFrame) -> DataFrame:
+    """Add each label's share to label counts per channel."""
     # At most three label rows per channel reach this window.
     total = F.sum("comment_count").over(Window.partitionBy("channel_id"))
     return counts.select("channel_id", "sentiment", "comment_count",
