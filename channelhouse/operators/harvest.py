@@ -63,6 +63,12 @@ def _usable(item: Column) -> Column:
                       F.lit(False))
 
 
+def _prints() -> list[Column]:
+    """Two hashes of a page's content; the second also tells apart which of its fields are null."""
+    return [F.xxhash64("items", "error").alias("fp1"),
+            F.xxhash64(F.col("items").cast("string"), F.col("error").cast("string")).alias("fp2")]
+
+
 def page_facts(pages: DataFrame, kind: str) -> DataFrame:
     """Narrow per-page facts for judging harvests; ``kind`` names the page table.
 
@@ -85,22 +91,21 @@ def page_facts(pages: DataFrame, kind: str) -> DataFrame:
         missing_field = F.coalesce(F.exists("items", lambda i: (
             i["id"].isNull() | i["statistics"]["viewCount"].isNull()
             | thumbnail_url(i["snippet"]["thumbnails"]).isNull())), F.lit(False))
-    content = [F.col("items"), F.col("error")]
     return pages.select(
-        F.lit(kind).alias("kind"), *PAGE_KEY,
-        F.xxhash64(*content).alias("fp1"), F.hash(*content).alias("fp2"),
+        F.lit(kind).alias("kind"), *PAGE_KEY, *_prints(),
         channel_ok.alias("channel_ok"), comment_error.alias("comment_error"),
         missing_field.alias("missing_field"),
         F.coalesce(F.size("items"), F.lit(0)).alias("n_items"))
 
 
-def outcomes_from_facts(facts: DataFrame) -> DataFrame:
+def outcomes_from_facts(facts: DataFrame, content: bool = False) -> DataFrame:
     """Judge every harvest that has a channel page, from the page facts of all four tables.
 
     Reasons in order: 'unknown_channel' (no usable channel item), 'comment_error'
     (a thread error other than comments disabled), 'missing_field' (a video item
     without id, view count or any thumbnail). Item counts are over distinct
-    pages, whatever the outcome.
+    pages, whatever the outcome. With ``content`` there is also a number that
+    changes when any page of the harvest does.
     """
     distinct = facts.dropDuplicates(["kind", *PAGE_KEY, "fp1", "fp2"])
     kind = F.col("kind")
@@ -114,13 +119,14 @@ def outcomes_from_facts(facts: DataFrame) -> DataFrame:
         F.coalesce(F.max("comment_error"), F.lit(False)).alias("_comment_error"),
         F.coalesce(F.max("missing_field"), F.lit(False)).alias("_missing"),
         items_of("video_pages").alias("n_videos"),
-        items_of("thread_pages").alias("n_comments"))
+        items_of("thread_pages").alias("n_comments"),
+        F.sum(F.col("fp2").cast("decimal(38,0)")).cast("decimal(38,0)").alias("content"))
     reason = (F.when(~F.col("_channel_ok"), "unknown_channel")
               .when(F.col("_comment_error"), "comment_error")
               .when(F.col("_missing"), "missing_field"))
     return (agg.filter(F.col("_has_channel"))
             .select(*HARVEST, reason.isNull().alias("accepted"), reason.alias("reason"),
-                    "n_videos", "n_comments"))
+                    "n_videos", "n_comments", *(["content"] if content else [])))
 
 
 def all_page_facts(channel_pages: DataFrame, playlist_pages: DataFrame,
@@ -131,11 +137,11 @@ def all_page_facts(channel_pages: DataFrame, playlist_pages: DataFrame,
             .unionByName(page_facts(thread_pages, "thread_pages")))
 
 
-def harvest_outcomes(channel_pages: DataFrame, playlist_pages: DataFrame,
-                     video_pages: DataFrame, thread_pages: DataFrame) -> DataFrame:
+def harvest_outcomes(channel_pages: DataFrame, playlist_pages: DataFrame, video_pages: DataFrame,
+                     thread_pages: DataFrame, content: bool = False) -> DataFrame:
     """One row per harvest: accepted, the first reason it is not, and item counts."""
     return outcomes_from_facts(all_page_facts(channel_pages, playlist_pages, video_pages,
-                                              thread_pages))
+                                              thread_pages), content)
 
 
 def latest_good_harvest(outcomes: DataFrame) -> DataFrame:
@@ -146,12 +152,12 @@ def latest_good_harvest(outcomes: DataFrame) -> DataFrame:
             .filter(F.col("harvested_at").isNotNull()))
 
 
-def current_harvests(outcomes: DataFrame) -> DataFrame:
-    """Per channel with an accepted harvest: the newest one, with its item counts."""
-    w = Window.partitionBy("channel_id").orderBy(F.desc("harvested_at"))
+def current_harvests(outcomes: DataFrame, *period: str) -> DataFrame:
+    """Per channel (and ``period``) with an accepted harvest: the newest one, with its item counts."""
+    w = Window.partitionBy("channel_id", *period).orderBy(F.desc("harvested_at"))
     return (outcomes.filter(F.col("accepted"))
             .withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-            .select(*HARVEST, "n_videos", "n_comments"))
+            .drop("_n", "accepted", "reason"))
 
 
 def reject_repeated_videos(outcomes: DataFrame, video_pages: DataFrame) -> DataFrame:
@@ -159,15 +165,14 @@ def reject_repeated_videos(outcomes: DataFrame, video_pages: DataFrame) -> DataF
 
     The warehouse takes each video once. Re-delivered pages count once.
     """
-    content = [F.xxhash64("items", "error").alias("fp1"), F.hash("items", "error").alias("fp2")]
-    ids = (video_pages.select(*PAGE_KEY, *content, F.col("items")["id"].alias("ids"))
+    ids = (video_pages.select(*PAGE_KEY, *_prints(), F.col("items")["id"].alias("ids"))
            .dropDuplicates([*PAGE_KEY, "fp1", "fp2"])
            .select(*HARVEST, F.explode("ids").alias("video_id")).where("video_id is not null"))
     repeated = (ids.groupBy(*HARVEST, "video_id").count().where("count > 1")
                 .select(*HARVEST, F.lit("repeated_video").alias("_repeated")).distinct())
     reason = F.coalesce("reason", "_repeated")
-    return outcomes.join(repeated, HARVEST, "left").select(
-        *HARVEST, reason.isNull().alias("accepted"), reason.alias("reason"), "n_videos", "n_comments")
+    return outcomes.join(repeated, HARVEST, "left").withColumns(
+        {"accepted": reason.isNull(), "reason": reason}).select(*outcomes.columns)
 
 
 def channel_growth(outcomes: DataFrame, channel_pages: DataFrame) -> DataFrame:

@@ -173,10 +173,14 @@ def long_video_years(videos: DataFrame, long_over: int = LONG_OVER_SECONDS) -> D
 
 def long_videos_in_year(videos: DataFrame, year: int, long_over: int = LONG_OVER_SECONDS,
                         ) -> DataFrame:
-    ts = F.col("published_date")
-    return (videos.filter((F.col("duration_seconds") > long_over) & (F.year(ts) == year))
+    return long_videos_by_year(videos.filter(F.year("published_date") == year), long_over)
+
+
+def long_videos_by_year(videos: DataFrame, long_over: int = LONG_OVER_SECONDS) -> DataFrame:
+    """``long_videos_in_year`` for every year, which is a column."""
+    return (_dated(videos).filter(F.col("duration_seconds") > long_over)
             .select("video_id", "channel_name", "title", "thumbnail",
-                    upload_year(ts).alias("upload_year")))
+                    upload_year("published_date").alias("upload_year")))
 
 
 def avg_duration_by_channel(videos: DataFrame) -> DataFrame:
@@ -275,19 +279,33 @@ def low_view_videos(videos: DataFrame, below: int = 500) -> DataFrame:
         compact_label("likes").alias("likes_label"))
 
 
+_LISTED = ["channel_id", "rank", "video_id", "title", "thumbnail",
+           "views", "views_label", "likes", "likes_label", "comments", "comments_label", "date_label", "duration"]
+
+
+def _listed_by(videos: DataFrame, group: str) -> DataFrame:
+    """Videos of each group, longest first, unknown durations last."""
+    ts = F.col("published_date")
+    counts = [_z(c).alias(c) for c in ("views", "likes", "comments")]
+    v = videos.select("channel_id", "video_id", "title", "thumbnail", "duration", "duration_seconds",
+                      date_label(ts).alias("date_label"), *counts, *[group] * (group != "channel_id"))
+    order = [F.col("duration_seconds").desc_nulls_last(), F.col("video_id").asc_nulls_first()]
+    return rank_all_within(v, group, order).withColumns(
+        {f"{c}_label": compact_label(c) for c in ("views", "likes", "comments")})
+
+
 def videos_in_month(videos: DataFrame, month: int, year: int) -> DataFrame:
     """One month's videos per channel, longest first, unknown durations last."""
     ts = F.col("published_date")
-    v = (videos.filter((F.year(ts) == year) & (F.month(ts) == month))
-         .select("channel_id", "video_id", "title", "thumbnail", "duration",
-                 "duration_seconds", date_label(ts).alias("date_label"),
-                 *[_z(c).alias(c) for c in ("views", "likes", "comments")]))
-    return _ranked_per_channel(v, [F.col("duration_seconds").desc_nulls_last()], None).select(
-        "channel_id", "rank", "video_id", "title", "thumbnail",
-        "views", compact_label("views").alias("views_label"),
-        "likes", compact_label("likes").alias("likes_label"),
-        "comments", compact_label("comments").alias("comments_label"),
-        "date_label", "duration")
+    return _listed_by(videos.filter((F.year(ts) == year) & (F.month(ts) == month)), "channel_id").select(*_LISTED)
+
+
+def videos_by_month(videos: DataFrame) -> DataFrame:
+    """``videos_in_month`` for every month that has videos, ranked in one pass."""
+    ts = F.col("published_date")
+    period = F.struct("channel_id", F.year(ts).alias("year"), F.month(ts).alias("month"))
+    return _listed_by(_dated(videos).withColumn("period", period), "period").select(
+        "period.year", "period.month", *_LISTED)
 
 
 def leaderboard(videos: DataFrame, keep: Column, metric: str, n: int) -> DataFrame:

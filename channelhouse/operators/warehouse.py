@@ -8,6 +8,7 @@ stored so that length filters are plain column predicates.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -109,30 +110,75 @@ def flatten_comments(docs: DataFrame, columns: list[str] | None = None) -> DataF
     return _flatten(docs, "comment_details", _COMMENT_SOURCES, COMMENT_COLUMNS, columns)
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The three typed tables of a store, flattened lazily on demand.
+_FLATTEN = {"channels": flatten_channels, "videos": flatten_videos, "comments": flatten_comments}
+
+
+class Tables(ABC):
+    """The three typed tables, as reports ask for them.
 
     ``videos("video_id", "views")`` reads only what those columns need;
-    without arguments the full table is returned.
+    without arguments the full table is returned. ``reading`` says what
+    duration_seconds means: ``iso``, or ``legacy`` for the earlier reading.
     """
 
-    docs: DataFrame
+    reading: str
+
+    @abstractmethod
+    def _read(self, name: str, columns: list[str]) -> DataFrame:
+        """Some columns of a table."""
+
+    @abstractmethod
+    def of_channel(self, channel_id: str) -> Tables:
+        """The tables of one channel's documents."""
 
     def channels(self, *columns: str) -> DataFrame:
-        return flatten_channels(self.docs, list(columns) or None)
+        return self._read("channels", list(columns) or CHANNEL_COLUMNS)
 
     def videos(self, *columns: str) -> DataFrame:
-        return flatten_videos(self.docs, list(columns) or None)
+        names = list(columns) or VIDEO_COLUMNS
+        if self.reading == "iso":
+            return self._read("videos", names)
+        stored = ["duration_seconds_legacy" if name == "duration_seconds" else name for name in names]
+        held = self._read("videos", list(dict.fromkeys(stored)))
+        return held.select(*[F.col(column).alias(name) for column, name in zip(stored, names)])
 
     def comments(self, *columns: str) -> DataFrame:
-        return flatten_comments(self.docs, list(columns) or None)
+        return self._read("comments", list(columns) or COMMENT_COLUMNS)
 
     def table(self, name: str) -> DataFrame:
         return {"channels": self.channels, "videos": self.videos,
                 "comments": self.comments}[name]()
 
 
+@dataclass(frozen=True)
+class Warehouse(Tables):
+    """The tables of a store, flattened lazily on demand."""
+
+    docs: DataFrame
+    reading: str = "iso"
+
+    def _read(self, name: str, columns: list[str]) -> DataFrame:
+        return _FLATTEN[name](self.docs, columns)
+
+    def of_channel(self, channel_id: str) -> Warehouse:
+        return Warehouse(self.docs.filter(F.col("channel_id") == channel_id), self.reading)
+
+
+@dataclass(frozen=True)
+class Published(Tables):
+    """The written tables of a warehouse, by name; rows carry the document_id they come from."""
+
+    tables: dict[str, DataFrame]
+    reading: str = "iso"
+
+    def _read(self, name: str, columns: list[str]) -> DataFrame:
+        return self.tables[name].select(*columns)
+
+    def of_channel(self, channel_id: str) -> Published:
+        of = F.col("document_id") == channel_id
+        return Published({name: table.filter(of) for name, table in self.tables.items()}, self.reading)
+
+
 def key_violations(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """Repeated or null declared keys: channel_id of channels, video_id of videos.
 
@@ -161,14 +207,24 @@ def check_keys(channels: DataFrame, videos: DataFrame) -> None:
         raise KeyViolation(f"declared key violated: {listed}")
 
 
+def check_keys_of(docs: DataFrame) -> None:
+    """Raise ``KeyViolation`` when a declared key repeats or is null in the tables of a store."""
+    wh = Warehouse(docs)
+    check_keys(wh.channels("channel_id"), wh.videos("video_id"))
+
+
 TABLES = ["channels", "videos", "comments"]
 
 
 def build_tables(docs: DataFrame) -> dict[str, DataFrame]:
     """The three typed tables of a store, after checking the declared keys."""
-    wh = Warehouse(docs)
-    check_keys(wh.channels("channel_id"), wh.videos("video_id"))
-    return {name: wh.table(name) for name in TABLES}
+    check_keys_of(docs)
+    return {name: Warehouse(docs).table(name) for name in TABLES}
+
+
+def laid_out(name: str, table: DataFrame) -> DataFrame:
+    """A keyed table sorted for writing, so that readers can pass over other channels and videos."""
+    return table.sortWithinPartitions("document_id", *([] if name == "channels" else ["video_id"]))
 
 
 def keyed_tables(docs: DataFrame) -> dict[str, DataFrame]:
@@ -176,5 +232,5 @@ def keyed_tables(docs: DataFrame) -> dict[str, DataFrame]:
     sections = [("channel_details", _CHANNEL_SOURCES, CHANNEL_COLUMNS),
                 ("videos_details", _VIDEO_SOURCES, VIDEO_COLUMNS),
                 ("comment_details", _COMMENT_SOURCES, COMMENT_COLUMNS)]
-    return {name: _flatten(docs, *section, None, keyed=True)
+    return {name: laid_out(name, _flatten(docs, *section, None, keyed=True))
             for name, section in zip(TABLES, sections)}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelhouse import schemas
 from channelhouse.functions import counter
 from channelhouse.operators import harvest as H
 from channelhouse.operators import store as S
@@ -21,9 +22,9 @@ from channelhouse.plans.home import ChannelHome
 from channelhouse.session import new_work_dir
 from channelhouse.sources import pages as P
 from channelhouse.sources.tables import read_pages, read_table
-from channelhouse.sources.versioned import publish
 
 PAGE_TABLES = ["channel_pages", "playlist_pages", "video_pages", "thread_pages"]
+REJECTED = "rejected_harvests"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
@@ -58,14 +59,14 @@ def triage_comment_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.triage_comment_errors(read_table(spark, tables_dir, "thread_pages"))
 
 
-def harvest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def harvest_outcomes(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Judge every harvest; rejected ones are also set aside with their reason.
 
-    They are published as table rejected_harvests.
+    ``ChannelHome.set_aside`` reads them from ``home``.
     """
     work = new_work_dir(spark, "harvest_outcomes")
     outcomes = _written(spark, H.harvest_outcomes(*_raw(spark, tables_dir)), f"{work}/outcomes")
-    publish(spark, f"{work}/quarantine", {"rejected_harvests": outcomes.where("not accepted")})
+    ChannelHome(spark, home or work).publish_beside({REJECTED: outcomes.where("not accepted")})
     return outcomes
 
 
@@ -94,21 +95,32 @@ class HarvestRun:
         self.channel_pages, self.playlist_pages, self.video_pages, self.thread_pages = _raw(
             spark, tables_dir)
         self.outcomes = _written(spark, H.harvest_outcomes(
-            self.channel_pages, self.playlist_pages, self.video_pages, self.thread_pages),
+            self.channel_pages, self.playlist_pages, self.video_pages, self.thread_pages, content=True),
             f"{self.work}/harvest_outcomes")
         self.current = _written(spark, H.current_harvests(self.outcomes),
                                 f"{self.work}/current_harvests")
-        self.home = ChannelHome(spark, home or self.work, read_table(spark, tables_dir, "channel_docs"))
+        self.home = ChannelHome.opened(spark, home or self.work, tables_dir)
         self.store = self.home.store()
 
     def documents(self, harvests: DataFrame) -> DataFrame:
         """Documents of the given harvests, one harvest for each channel."""
-        return H.harvest_documents(harvests, self.channel_pages, self.video_pages,
-                                   self.thread_pages).drop("harvested_at")
+        return self.dated_documents(harvests).drop("harvested_at")
 
-    def load(self, harvests: DataFrame) -> None:
-        """Put the documents of these harvests into the store, for those of their channels."""
-        self.home.change_store(self.documents(harvests), harvests, harvest_outcomes=self.outcomes)
+    def dated_documents(self, harvests: DataFrame) -> DataFrame:
+        """Documents of any accepted harvests, each with its time."""
+        return H.harvest_documents(harvests, self.channel_pages, self.video_pages, self.thread_pages)
+
+    def load(self, harvests: DataFrame, strict: bool = False) -> None:
+        """Put the documents of these harvests into the store, for those of their channels.
+
+        Harvests that are stored already, with all their pages, are passed over.
+        """
+        changed = _written(self.spark, self.home.changed_since_load(harvests), f"{self.work}/to_load")
+        judged = {"harvest_outcomes": self.outcomes, REJECTED: self.outcomes.where("not accepted")}
+        if changed.isEmpty():
+            self.home.publish_beside(judged)
+        else:
+            self.home.change(self.documents(changed), changed, changed, strict, judged)
 
 
 def assemble_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,24 +194,32 @@ def monthly_store_runs(spark: SparkSession, tables_dir: str, home: str | None =
     run = HarvestRun(spark, tables_dir, "monthly_store_runs", home)
     judged = _written(spark, H.reject_repeated_videos(run.outcomes, run.video_pages).withColumn(
         "run_month", F.trunc("harvested_at", "month")), f"{run.work}/judged")
+    newest = _written(spark, H.current_harvests(judged, "run_month"), f"{run.work}/newest")
+    # The pages are read once for all months.
+    month = F.trunc("harvested_at", "month")
+    run.dated_documents(newest).withColumn("run_month", month).write.partitionBy("run_month").parquet(
+        f"{run.work}/documents")
+    docs = spark.read.schema(f"{schemas.CHANNEL_DOCS}, harvested_at TIMESTAMP, run_month DATE").parquet(
+        f"{run.work}/documents")
     rows = []
-    months = judged.select("run_month").distinct().orderBy("run_month").collect()
-    for (month,) in months:
-        of_month = judged.where(F.col("run_month") == month).drop("run_month")
-        harvests = H.current_harvests(of_month)
+    for (run_month,) in judged.select("run_month").distinct().orderBy("run_month").collect():
+        of_month, harvests = (some.where(F.col("run_month") == run_month) for some in (judged, newest))
         before = run.home.store().select("channel_id").distinct().withColumn("known", F.lit(True))
         moved = harvests.join(before, "channel_id", "left").agg(
             F.count_if(F.col("known").isNull()), F.count("known")).first()
-        run.home.change_store(run.documents(harvests), harvests, harvest_outcomes=of_month)
-        try:
-            run.home.rebuild_warehouse()
-            published = True
-        except KeyViolation:
-            published = False
+        changed = run.home.changed_since_load(harvests.drop("run_month"))
+        fresh = docs.where(F.col("run_month") == run_month).join(changed, H.HARVEST, "left_semi")
+        published = run.home.change(fresh, changed, changed, strict=False, beside={
+            "harvest_outcomes": of_month, REJECTED: of_month.where("not accepted")})
+        if not run.home.has_warehouse():
+            try:
+                run.home.rebuild_warehouse()
+            except KeyViolation:
+                published = False
         size = S.stored_channels(run.home.store()).agg(
             F.count("*"), F.coalesce(F.sum("n_videos"), F.lit(0)),
             F.coalesce(F.sum("n_comments"), F.lit(0))).first()
-        rows.append((month, of_month.where("not accepted").count(), *moved, *size, published))
+        rows.append((run_month, of_month.where("not accepted").count(), *moved, *size, published))
     return spark.createDataFrame(
         rows, "run_month date, rejected bigint, inserted bigint, refreshed bigint, "
               "channels bigint, videos bigint, comments bigint, published boolean")
@@ -214,10 +234,10 @@ def delete_snapshots(spark: SparkSession, tables_dir: str, home: str | None = No
     """Drop every row of channels matching a delete request by name; report unmatched names."""
     names = S.delete_names(read_table(spark, tables_dir, "channel_requests"))
     work = new_work_dir(spark, "delete_snapshots")
-    place = ChannelHome(spark, home or work, read_table(spark, tables_dir, "channel_docs"))
+    place = ChannelHome.opened(spark, home or work, tables_dir)
     store = place.store()
     matches = _written(spark, S.matched_documents(names, store), f"{work}/matches")
-    place.change_store(store.limit(0), matches)
+    place.change(store.limit(0), matches, strict=False)
     return S.delete_snapshots_report(names, matches)
 
 
@@ -254,5 +274,6 @@ def apply_channel_requests(spark: SparkSession, tables_dir: str, home: str | Non
         F.max_by("after", "at").alias("state"), F.max("acts").alias("acts")).where("acts"),
         f"{run.work}/changed")
     fresh = loaded.join(changed.where("state = 'fresh'"), "channel_id", "left_semi")
-    run.home.change_all(fresh, changed, harvest_outcomes=judged)
+    run.home.change_all(fresh, changed, harvests=wanted.join(fresh, "channel_id", "left_semi"), beside={
+        "harvest_outcomes": judged, REJECTED: judged.where("not accepted")})
     return S.request_outcomes(requests, steps, judged)

@@ -2,8 +2,8 @@
 
 ``answer`` dispatches a menu question to its report, over all stored channels or
 only the documents of one.
-``query_warehouse`` runs a parameterised statement against the three typed
-tables registered as temporary views.
+``query_warehouse`` runs a parameterised statement against the three published
+tables, registered as temporary views.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelhouse.operators.warehouse import TABLES
 from channelhouse.plans import reports as R
-from channelhouse.plans.reports import warehouse
+from channelhouse.plans.home import ChannelHome
+from channelhouse.session import new_work_dir
 
 # Menu question -> report job. Each answers for every channel unless a channel
 # id is given.
@@ -57,17 +59,17 @@ def fixed_question_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer(spark, tables_dir, DEFAULT_QUESTION)
 
 
-def register_views(spark: SparkSession, tables_dir: str) -> None:
-    """Register ``channels``, ``videos`` and ``comments`` as temporary views."""
-    wh = warehouse(spark, tables_dir)
-    for name in ("channels", "videos", "comments"):
-        wh.table(name).createOrReplaceTempView(name)
-
-
 def query_warehouse(spark: SparkSession, tables_dir: str, sql: str | None = None,
-                    **params) -> DataFrame:
-    """Run a statement with ``:name`` parameter markers over the warehouse tables."""
-    register_views(spark, tables_dir)
+                    home: str | None = None, **params) -> DataFrame:
+    """Run a statement with ``:name`` parameter markers over the warehouse tables.
+
+    It reads the tables published in ``home``, and of those only the columns it
+    names. They are built on first use, and without a ``home`` for each call.
+    """
+    place = ChannelHome.opened(spark, home or new_work_dir(spark, "query_warehouse"), tables_dir)
+    tables = place.warehouse()
+    for name in TABLES:
+        tables.table(name).createOrReplaceTempView(name)
     if sql is None:
         sql, params = DEFAULT_STATEMENT, dict(DEFAULT_PARAMS)
     return spark.sql(sql, args=params)

@@ -5,16 +5,19 @@ Each job takes ``(spark, tables_dir)``: the folder holds ``channel_docs`` (and
 documents, asking only for the columns the report reads. With a ``channel_id``
 a report reads only that channel's documents, before anything is ranked; the
 filter reaches the Parquet scan.
+
+Reports without sentiment also take tables in place of the folder: a published
+warehouse (``ChannelHome.warehouse``), or documents in the legacy duration reading
+(``Warehouse(docs, "legacy")``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from channelhouse.operators import reports as R
 from channelhouse.operators.sentiment import with_sentiment
-from channelhouse.operators.warehouse import Warehouse
+from channelhouse.operators.warehouse import Tables, Warehouse
 from channelhouse.sources.tables import read_table
 
 # What the fixed menu questions ask for unless the caller chooses.
@@ -23,10 +26,11 @@ MONTH_OF_LIST = 5
 YEAR_OF_LIST = 2025
 
 
-def warehouse(spark: SparkSession, tables_dir: str, channel_id: str | None = None) -> Warehouse:
+def warehouse(spark: SparkSession, tables_dir: str | Tables, channel_id: str | None = None) -> Tables:
     """The typed tables of all stored documents, or of one channel's."""
-    docs = read_table(spark, tables_dir, "channel_docs")
-    return Warehouse(docs if channel_id is None else docs.filter(F.col("channel_id") == channel_id))
+    tables = tables_dir if isinstance(tables_dir, Tables) else Warehouse(
+        read_table(spark, tables_dir, "channel_docs"))
+    return tables if channel_id is None else tables.of_channel(channel_id)
 
 
 def scored_comments(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:

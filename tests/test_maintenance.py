@@ -80,8 +80,10 @@ def test_store_lasts_between_runs_and_only_changes_are_written(spark, folder):
     before = sorted(map(tuple, _home(spark, folder).store().collect()))
     harvest.upsert_channel_store(spark, folder, home)
     assert sorted(map(tuple, _home(spark, folder).store().collect())) == before
-    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{home}/store/*/channel_docs")
-    assert written.where("channel_id = 'UC9'").count() == 0
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{home}/channels/*/channel_docs")
+    times = {r.channel_id: r["count"] for r in written.groupBy("channel_id").count().collect()}
+    # Documents are copied once; the same harvests are loaded once.
+    assert times == {"UC1": 2, "UC2": 1, "UC3": 1, "UC9": 1}
 
 
 def test_monthly_runs(spark, folder):
@@ -114,3 +116,27 @@ def test_deletes_cascade_to_comments(spark, folder):
     assert rows == {"channels": (2, 1), "videos": (3, 2), "comments": (1, 0)}
     named = {tuple(r) for r in warehouse.delete_channel_by_name(spark, folder).collect()}
     assert named == {("Nine", True, 1, 1, 1, 1), ("nine", False, 0, 0, 0, 0)}
+
+
+def test_jobs_share_a_home_that_outlives_the_exported_documents(spark, folder):
+    home, later = f"{folder}/home", new_work_dir(spark, "test-tables")
+    for name in TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").where("channel_id <> 'UC3'").write.parquet(f"{later}/{name}.parquet")
+    spark.createDataFrame([(1, None, "delete", None, "Nine"), (2, None, "delete", None, "nine")],
+                          schemas.CHANNEL_REQUESTS).write.parquet(f"{later}/channel_requests.parquet")
+    assert warehouse.rebuild_warehouse(spark, folder, home).count() == 3
+    rows = {r.table_name: (r.row_count, r.rows_changed)
+            for r in warehouse.incremental_warehouse_refresh(spark, later, home).collect()}
+    assert rows == {"channels": (3, 2), "videos": (3, 2), "comments": (2, 1)}
+    kept = {tuple(r) for r in warehouse.delete_keeping_comments(spark, later, home).collect()}
+    assert kept == {("UC9", 1, 1, 1)}
+    place = ChannelHome(spark, home)
+    assert {r.document_id for r in place.table("channels").collect()} == {"UC1", "UC2"}
+    warehouse.rebuild_warehouse(spark, later, home)
+    assert {tuple(r) for r in warehouse.delete_channel_by_name(spark, later, home).collect()} == {
+        ("Nine", True, 1, 1, 1, 1), ("nine", False, 0, 0, 0, 0)}
+    for name, rebuilt in W.keyed_tables(place.store()).items():
+        assert sorted(map(str, place.table(name).collect())) == sorted(map(str, rebuilt.collect()))
+    assert place.set_aside().count() == 0
+    harvest.harvest_outcomes(spark, folder, home)
+    assert place.set_aside().count() == 0
