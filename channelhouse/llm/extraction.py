@@ -19,12 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.session import new_work_dir
+
+# A quote opens a value only after an equals sign; nothing is tried twice.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b{ATTRIBUTES}>"
     r".*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>{ATTRIBUTES})>",
     re.S | re.I)
+# What follows the last end of a tag may hold the start of one more.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?].*", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""",
                        re.I)
 
@@ -33,6 +39,9 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table thead tbody tfoot tr th caption"
     " figure figcaption address details summary hr header footer nav aside form fieldset".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
+    " sub sup time tt u var".split())
 # Elements that are never part of the main text.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
 # Words in a class, id or role that mark an element as not part of the main text,
@@ -43,6 +52,10 @@ ASIDE_WORDS = frozenset(
     " newsletter notice overlay pagination popup promo promoted promotion related replies respond"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 LAYOUT_WORDS = frozenset("has have no not with without hide".split())
+# With one of these, a header belongs to the text, as in entry-header.
+OWN_HEADERS = frozenset("article content entry post section story".split())
+# Elements nested deeper than this don't count as open, as in browsers.
+DEEPEST = 512
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag that ends an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
@@ -71,7 +84,10 @@ class Aside(NamedTuple):
 
 def _set_aside(names: str) -> bool:
     for name in names.split():
-        for word in WORD.findall(name):
+        words = WORD.findall(name)
+        if "header" in words and not OWN_HEADERS.isdisjoint(words):
+            continue
+        for word in words:
             if word in LAYOUT_WORDS:
                 break
             if word in ASIDE_WORDS:
@@ -116,7 +132,11 @@ def _wrappers(blocks: list[Block], mains: list[tuple[Aside, ...]], articles: dic
 
 
 def parse(html: str) -> tuple[list[str], list[Block]]:
-    """Paths of a page's containers, and its blocks outside all that is set aside."""
+    """Paths of a page's containers, and its blocks outside all that is set aside.
+
+    Names set aside blocks only, not words within a sentence. The header of an
+    article or of the main element belongs to the text.
+    """
     paths: list[str] = [""]
     blocks = [Block((0,))]
     # Open elements: tag, container number or -1, set aside, link.
@@ -144,7 +164,8 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
             if tag in BLOCKS:
                 cut()
 
-    for m in TOKEN.finditer(html):
+    end = html.rfind(">") + 1
+    for m in TOKEN.finditer(html, 0, end):
         text(html[at:m.start()])
         at = m.end()
         if not m["tag"]:
@@ -172,10 +193,17 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
                     break
                 if stack[depth][0] in BLOCKS:
                     break
+        if len(stack) >= DEEPEST:
+            if tag in BLOCKS:
+                cut()
+            continue
         classes, hidden, named = _attributes(m["attrs"])
-        set_aside, number = tag in ASIDE_TAGS or ((hidden or named) and tag not in ("html", "body")), -1
+        by_tag = tag in ASIDE_TAGS and not (tag == "header" and any(open_tag in ("article", "main")
+                                                                    for open_tag, *_ in stack))
+        by_name = hidden or (named and tag not in INLINE)
+        set_aside, number = by_tag or (by_name and tag not in ("html", "body")), -1
         if set_aside:
-            asides = (*asides, Aside(m.start(), tag in ASIDE_TAGS and tag != "form"))
+            asides = (*asides, Aside(m.start(), by_tag and tag != "form"))
         if tag in CONTAINERS:
             number = len(paths)
             paths.append(f"{paths[inside[-1]]}/{tag}{'.' + classes if classes else ''}")
@@ -190,7 +218,7 @@ def parse(html: str) -> tuple[list[str], list[Block]]:
         links += tag == "a"
         if tag in BLOCKS:
             cut()
-    text(html[at:])
+    text(html[at:end] + UNFINISHED.sub("", html[max(at, end):]))
     stay = _wrappers(blocks, mains, articles, headings)
     for block in blocks:
         kept = [(piece, linked) for piece, linked, around in block.parts if stay.issuperset(around)]
@@ -251,5 +279,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     depth = F.size(F.split("path", "/")).alias("depth")
     winners = votes.groupBy("host").agg(F.max(F.struct("score", depth, "path")).alias("best")).select(
         "host", F.col("best.path").alias("path"))
+    # Once written, their size is known: few paths are broadcast, and no page is shuffled.
+    folder = new_work_dir(pages.sparkSession, "host-paths")
+    winners.write.parquet(folder)
+    winners = pages.sparkSession.read.schema(winners.schema).parquet(folder)
     return own.join(winners, "host", "left").select(
         "page_id", "url", read("html", "path").alias("text"), "path")

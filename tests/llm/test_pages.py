@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from channelhouse.llm.extraction import extract_pages, main_text, parse
@@ -49,3 +51,27 @@ def test_headings_stay_whatever_the_length_of_the_article(spark):
     for row in extract_pages(pages).collect():
         assert row.text == "A heading of the page\n\n" + ("word " * row.page_id).strip()
         assert row.path == "/body/div/article"
+
+
+@pytest.mark.parametrize("inner, text", [
+    ("<p>Use <code><span class='hljs-comment'># note</span> x</code></p>", "Use # note x"),
+    ("<p>See <a class=share-link href=/>this</a> and <i class='search-term'>that</i></p>", "See this and that"),
+    ("<div class=section-header><h2>Part</h2></div><p>Text</p>", "Part\n\nText"),
+    ("<header class='entry-header'><h1>Own</h1></header><p>Text</p>", "Own\n\nText"),
+    ("<header><h1>Own</h1></header><p>Text</p>", "Own\n\nText"),
+    ("<p title=it's>One</p><p title='a > b'>Two</p><p data-x = \"'\">Three</p>", "One\n\nTwo\n\nThree"),
+    ("<p>One</p><div class=share>Share</div><span hidden>no</span>", "One")])
+def test_nothing_of_the_article_is_lost(inner, text):
+    html = f"<body><header><h1>Site</h1></header><article>{inner}</article><div class=site-header>Site</div></body>"
+    assert main_text(*parse(html), None) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<div>", "<b>", "<!-", "</a ", "<p title=\"x>", "<title "])
+def test_long_broken_pages_take_seconds(piece):
+    start = time.process_time()
+    parse("<p>Text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
+def test_a_tag_without_end_is_no_text():
+    assert main_text(*parse("<p>1 < 2 and <b>more</b> text <a href='x"), None) == "1 < 2 and more text"
