@@ -36,7 +36,7 @@ GAP_BYTES = 64 << 10
 REQUEST_BYTES = 4 << 20
 CHUNK_BYTES = 64 << 10
 # Bytes of a file whose records one task reads.
-SPAN_BYTES = 32 << 20
+SPAN_BYTES = 8 << 20
 
 INDEX = "file string, offset bigint, length bigint, record_id string, record_type string, url string, digest string"
 RECORDS = ("record_id string, record_type string, refers_to string, url string, payload_bytes bigint, "
@@ -245,5 +245,7 @@ def read_records(index: DataFrame) -> DataFrame:
     that names a record twice gives it twice; an empty index gives no rows.
     """
     span = F.floor(F.col("offset") / SPAN_BYTES)
-    return (index.select("file", "offset", "length").repartition("file", span)
+    # Index rows are short, so tasks are dealt by the bytes that they will read.
+    total = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return (index.select("file", "offset", "length").repartition(1 + total // SPAN_BYTES, "file", span)
             .sortWithinPartitions("file", "offset").mapInArrow(_fetch, RECORDS))
