@@ -9,12 +9,14 @@ task. Pages delivered twice count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions import counter
 from channelhouse.schemas import PAGE_KEY
-from channelhouse.sources.pages import CHANNEL_LINK_PREFIX, thumbnail_url
+from channelhouse.sources.pages import CHANNEL_LINK_PREFIX, thumbnail_url, uploads_playlists
 
 HARVEST = ["channel_id", "harvested_at"]
 
@@ -194,6 +196,33 @@ def channel_growth(outcomes: DataFrame, channel_pages: DataFrame) -> DataFrame:
         (F.col("channel_views") - F.lag("channel_views").over(w)).alias("views_gained")))
 
 
+def open_requests(channel_pages: DataFrame, playlist_pages: DataFrame, video_pages: DataFrame,
+                  thread_pages: DataFrame) -> DataFrame:
+    """Requests that each harvest still has to make to be complete.
+
+    A harvest asks for its uploads playlist, and for each listed video and that
+    video's comments. A request is open if no page answers it (``not_sent``) or
+    one of its pages has an error other than disabled comments (``failed``). Page
+    numbers may have gaps, so these say nothing.
+    """
+    harvests = channel_pages.select(*HARVEST).distinct()
+    playlists = uploads_playlists(channel_pages).select(
+        *HARVEST, F.lit("playlist").alias("kind"), F.col("playlist_id").alias("requested_id"))
+    listed = (playlist_pages.select(*HARVEST, F.explode(F.col("items")["contentDetails"]["videoId"]).alias("id"))
+              .distinct().join(harvests, HARVEST, "left_semi"))
+    asked = listed.select(*HARVEST, F.explode(F.array(F.lit("video"), F.lit("comments"))).alias("kind"),
+                          F.col("id").alias("requested_id"))
+    pages = {"playlist": playlist_pages, "video": video_pages, "comments": thread_pages}
+    answers = reduce(DataFrame.unionAll, [some.select(
+        *HARVEST, F.lit(kind).alias("kind"), F.col("request_id").alias("requested_id"),
+        (F.col("error").isNotNull() & _is_failed(F.col("error"))).alias("failed")) for kind, some in pages.items()])
+    key = [*HARVEST, "kind", "requested_id"]
+    answered = answers.groupBy(*key).agg(F.max("failed").alias("failed"))
+    reason = F.when(F.col("failed").isNull(), "not_sent").when(F.col("failed"), "failed")
+    return (playlists.unionAll(asked).where("requested_id is not null").join(answered, key, "left")
+            .select(*key, reason.alias("reason")).where("reason is not null"))
+
+
 # ---------------------------------------------------------------- documents
 
 def _channel_entry(i: Column) -> Column:

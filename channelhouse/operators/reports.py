@@ -445,3 +445,24 @@ def engagement_by_length(videos: DataFrame) -> DataFrame:
             .groupBy("channel_id", "length_class")
             .agg(F.count(F.lit(1)).alias("n_videos"), (total("likes") / views).alias("like_rate"),
                  (total("comments") / views).alias("comment_rate")))
+
+
+def breakout_videos(videos: DataFrame, before: int = 10, span: int = 10_000) -> DataFrame:
+    """Each video's views against the median of the channel's ``before`` uploads just before it.
+
+    Large channels are split into spans of uploads, each with the last few of the
+    span before, so no task sorts a whole channel.
+    """
+    v = _dated(videos).select("video_id", "channel_id", "published_date", _z("views").alias("views"))
+    placed = rank_all_within(v, "channel_id", [F.asc("published_date"), F.asc_nulls_first("video_id")], "place", "bigint")
+    at = F.expr(f"(place - 1) div {span}")
+    spans = F.when((F.col("place") - 1) % span >= span - before, F.array(at, at + 1)).otherwise(F.array(at))
+    earlier = Window.partitionBy("channel_id", "span").orderBy("place").rowsBetween(-before, -1)
+    views = F.array_sort(F.collect_list("views").over(earlier))
+    n = F.size("earlier")
+    middle = [F.get("earlier", F.floor(k / 2).cast("int")) for k in (n - 1, n)]
+    rated = (placed.withColumn("span", F.explode(spans)).withColumn("earlier", views)
+             .where(F.col("span") == at)
+             .withColumn("typical_views", F.when(n > 0, (middle[0] + middle[1]) / F.lit(2.0))))
+    return rated.select("video_id", "channel_id", "published_date", "views", "typical_views",
+                        (F.col("views") / F.nullif("typical_views", F.lit(0.0))).alias("times_typical"))

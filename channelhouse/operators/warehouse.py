@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -213,7 +214,10 @@ def check_keys_of(docs: DataFrame) -> None:
     check_keys(wh.channels("channel_id"), wh.videos("video_id"))
 
 
-TABLES = ["channels", "videos", "comments"]
+_SECTIONS = {"channels": ("channel_details", _CHANNEL_SOURCES, CHANNEL_COLUMNS),
+             "videos": ("videos_details", _VIDEO_SOURCES, VIDEO_COLUMNS),
+             "comments": ("comment_details", _COMMENT_SOURCES, COMMENT_COLUMNS)}
+TABLES = list(_SECTIONS)
 
 
 def build_tables(docs: DataFrame) -> dict[str, DataFrame]:
@@ -229,8 +233,25 @@ def laid_out(name: str, table: DataFrame) -> DataFrame:
 
 def keyed_tables(docs: DataFrame) -> dict[str, DataFrame]:
     """The three typed tables, each row with the document_id it comes from; keys unchecked."""
-    sections = [("channel_details", _CHANNEL_SOURCES, CHANNEL_COLUMNS),
-                ("videos_details", _VIDEO_SOURCES, VIDEO_COLUMNS),
-                ("comment_details", _COMMENT_SOURCES, COMMENT_COLUMNS)]
     return {name: laid_out(name, _flatten(docs, *section, None, keyed=True))
-            for name, section in zip(TABLES, sections)}
+            for name, section in _SECTIONS.items()}
+
+
+def conversion_losses(docs: DataFrame) -> DataFrame:
+    """For each typed column, how many stored values were read, and how many of them typing turned into null.
+
+    Counts every entry, also of tables whose keys would refuse the load.
+    """
+    parts = []
+    for name, (section, sources, order) in _SECTIONS.items():
+        typed = {column: sources[column] for column in order if sources[column][1]}
+        fields = list(dict.fromkeys(field for field, _ in typed.values()))
+        entries = docs.select(F.inline(F.arrays_zip(*[F.col(section)[f].alias(f) for f in fields])))
+        counts = entries.agg(*[
+            F.struct(F.count(field).alias("values_read"),
+                     F.count_if(F.col(field).isNotNull() & typing(F.col(field)).isNull()).alias("became_null"))
+            .alias(column) for column, (field, typing) in typed.items()])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), f"{column}.values_read",
+                     f"{column}.became_null") for column in typed]))))
+    return reduce(DataFrame.unionAll, parts)

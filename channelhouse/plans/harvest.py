@@ -76,6 +76,11 @@ def channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.channel_growth(H.harvest_outcomes(*pages), pages[0])
 
 
+def resume_harvests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each interrupted harvest still has to ask for, so that it can go on instead of starting anew."""
+    return H.open_requests(*_raw(spark, tables_dir))
+
+
 def latest_good_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latest_good_harvest(H.harvest_outcomes(*_raw(spark, tables_dir)))
 

@@ -5,7 +5,7 @@ their names. Tests run them in DuckDB and compare with the Spark jobs.
 
 from __future__ import annotations
 
-from channelhouse.plans.reports_sql import WAREHOUSE, _counter, _time
+from channelhouse.plans.reports_sql import WAREHOUSE, _counter, _iso, _legacy, _time
 
 _LINK = "'https://www.youtube.com/channel/'"
 
@@ -214,3 +214,44 @@ gone AS (
 SELECT channel_id, CAST(sum(c) AS BIGINT) AS channels_removed, CAST(sum(v) AS BIGINT) AS videos_removed,
        CAST(sum(m) AS BIGINT) AS comments_left
 FROM gone GROUP BY channel_id"""
+
+_FAILED = """error IS NOT NULL AND NOT coalesce(
+  error.code = 403 AND error.errors[1].reason = 'commentsDisabled', false)"""
+_ANSWERS = " UNION ALL ".join(
+    f"SELECT channel_id, harvested_at, '{kind}' AS kind, request_id, {_FAILED} AS failed FROM {table}"
+    for kind, table in (("playlist", "playlist_pages"), ("video", "video_pages"), ("comments", "thread_pages")))
+
+RESUME_HARVESTS = f"""
+WITH listed AS (
+  SELECT DISTINCT channel_id, harvested_at, it.contentDetails.videoId AS id
+  FROM (SELECT channel_id, harvested_at, unnest(items) AS it FROM playlist_pages)
+  WHERE (channel_id, harvested_at) IN (SELECT (channel_id, harvested_at) FROM channel_pages)
+), needed AS (
+  SELECT channel_id, harvested_at, 'playlist' AS kind, playlist_id AS requested_id FROM ({UPLOADS_PLAYLISTS})
+  UNION ALL SELECT channel_id, harvested_at, unnest(['video', 'comments']), id FROM listed
+), answers AS ({_ANSWERS})
+SELECT n.channel_id, n.harvested_at, n.kind, n.requested_id,
+       CASE WHEN count(a.kind) = 0 THEN 'not_sent' ELSE 'failed' END AS reason
+FROM needed n LEFT JOIN answers a ON a.channel_id = n.channel_id AND a.harvested_at = n.harvested_at
+  AND a.kind = n.kind AND a.request_id = n.requested_id
+WHERE n.requested_id IS NOT NULL
+GROUP BY ALL HAVING count(a.kind) = 0 OR bool_or(a.failed)"""
+
+_TYPED = [("channels", "channel_details", "subscription_count", "subscription_count", _counter),
+          ("channels", "channel_details", "channel_views", "channel_views", _counter),
+          ("channels", "channel_details", "total_videos", "Total_Videos", _counter),
+          ("channels", "channel_details", "joined_at", "joined_at", _time),
+          ("videos", "videos_details", "published_date", "Published_Date", _time),
+          ("videos", "videos_details", "views", "Views", _counter),
+          ("videos", "videos_details", "likes", "Likes", _counter),
+          ("videos", "videos_details", "comments", "Comments", _counter),
+          ("videos", "videos_details", "favorite_count", "Favorite_Count", _counter),
+          ("videos", "videos_details", "duration_seconds", "Duration", _iso),
+          ("videos", "videos_details", "duration_seconds_legacy", "Duration", _legacy),
+          ("comments", "comment_details", "comment_published_date", "Comment_Published_Date", _time)]
+
+CONVERSION_LOSSES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(e.{field}) AS values_read,
+       count(e.{field}) - count({typing(f"e.{field}")}) AS became_null
+FROM (SELECT unnest({section}) AS e FROM channel_docs)"""
+    for table, section, column, field, typing in _TYPED)

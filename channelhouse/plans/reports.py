@@ -327,3 +327,10 @@ def engagement_by_length(spark: SparkSession, tables_dir: str,
                          channel_id: str | None = None) -> DataFrame:
     return R.engagement_by_length(warehouse(spark, tables_dir, channel_id).videos(
         "channel_id", "duration_seconds", "views", "likes", "comments"))
+
+
+def breakout_videos(spark: SparkSession, tables_dir: str,
+                    channel_id: str | None = None) -> DataFrame:
+    """Videos measured by what was usual for their channel when they came out."""
+    return R.breakout_videos(warehouse(spark, tables_dir, channel_id).videos(
+        "video_id", "channel_id", "published_date", "views"))

@@ -380,3 +380,11 @@ SELECT channel_id, length_class, count(*) AS n_videos,
 FROM (SELECT *, CASE WHEN duration_seconds <= 60 THEN 'short' WHEN duration_seconds > 120 THEN 'long'
                      WHEN duration_seconds IS NOT NULL THEN 'mid' END AS length_class FROM vi)
 GROUP BY channel_id, length_class"""
+
+BREAKOUT_VIDEOS = WAREHOUSE + """
+SELECT *, views / nullif(typical_views, 0) AS times_typical
+FROM (SELECT video_id, channel_id, published_date, coalesce(views, 0) AS views,
+             median(coalesce(views, 0)) OVER (
+               PARTITION BY channel_id ORDER BY published_date, video_id NULLS FIRST
+               ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS typical_views
+      FROM vi WHERE published_date IS NOT NULL)"""
