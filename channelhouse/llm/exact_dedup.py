@@ -41,6 +41,8 @@ def follow_digests(spark: SparkSession, arrivals: str, state: str, schema: str)
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Many partitions hold little state each; preallocated files would dwarf it.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # State is closed after each task; else executors keep all of it open after the stream has ended.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     first = F.min(F.struct("doc_id", "content_at"))
     seen = (session.readStream.schema(schema).parquet(arrivals)
