@@ -53,7 +53,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES * 2)
+            size = max(n, BLOCK_BYTES * 5 // 4)
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
                 steps = np.full(size, base, dtype=np.uint64)
                 steps[0] = 1

@@ -27,7 +27,7 @@ from channelhouse.llm.memory import give_back_memory
 SPACE = "▁"  # stands for a space inside pieces
 NEVER = float("inf")
 # Words whose encoding, and pairs of pieces whose order, a worker remembers at once.
-KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
+KNOWN_WORDS, KNOWN_PAIRS = 150_000, 300_000
 TEXTS_AT_ONCE = 200  # results are handed on in batches of this size
 
 
