@@ -143,7 +143,8 @@ def test_edited_items_are_found_as_by_brute_force(spark, frame):
         words = hashing.words([text.encode()], hashing.LETTER_RUNS).hash
         item = known[i % 40]
         bags = (decontamination._runs(words[k:k + len(item)]) for k in range(len(words)))
-        best = max(decontamination.similarity(bag, decontamination._runs(item), batch.weights) for bag in bags)
+        best = max(decontamination.similarity(bag, decontamination._runs(item), batch.weights, batch.most)
+                   for bag in bags)
         if best >= 0.8:
             want[i, i % 40] = round(best, 9)
     found = decontamination.leaks(frame(rows), benchmark).collect()
