@@ -105,6 +105,16 @@ WORDINGS = (
     (r"{name} licen[sc]e", 60, 0.7),
     (r"under {name}", 50, 0.6),
 )
+# Sentences by which the text of a licence itself is known: label, keyword, pattern.
+BODIES = (
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose"
+                      r" with or without fee is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"
+                              r" are permitted"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+)
+BODY_PRIORITY, BODY_CONFIDENCE = 95, 0.95
 PHRASE_CONFIDENCE = 1.0
 
 
@@ -127,11 +137,13 @@ def rules() -> list[Rule]:
                   re.compile(rb"(?<= )" + wording.replace("{name}", f"(?:{name})").encode() + rb"(?= )"),
                   priority, confidence)
              for wording, priority, confidence in WORDINGS for label, word, name in names]
+    built += [Rule(label, word.encode(), re.compile(rb"(?<= )" + body.encode() + rb"(?= )"),
+                   BODY_PRIORITY, BODY_CONFIDENCE) for label, word, body in BODIES]
     return sorted(built, key=lambda rule: -rule.priority)
 
 
 # A text without any of these has no notice for the rules.
-GATE = re.compile(rb"licen[sc]|spdx| under | subject to ")
+GATE = re.compile(rb"licen[sc]|spdx| under | subject to | hereby granted | redistribution and use | unencumbered ")
 
 
 def detections(line: bytes) -> list[tuple[int, int, Rule]]:
