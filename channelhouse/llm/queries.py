@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import string
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with surrogates for personal data; the key comes from SURROGATE_KEY."""
-    key = os.environ.get("SURROGATE_KEY", "surrogates of a corpus without a secret key")
+    """Every document with surrogates for personal data.
+
+    The key comes from SURROGATE_KEY. Without it each run draws its own, which is
+    kept nowhere, so its surrogates match those of no other run.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.with_surrogates(read_table(spark, tables_dir, "documents"), key.encode())
 
 

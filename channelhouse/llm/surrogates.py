@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from math import isqrt, prod
 from typing import NamedTuple
@@ -126,6 +127,11 @@ def card(text: str, key: bytes) -> str:
     return "".join(next(new) if c in DIGITS else c for c in text)
 
 
+def social(text: str, key: bytes) -> str:
+    """A social security number: its nine digits change, the hyphens stay."""
+    return reshaped(text, key, "social", _plain)
+
+
 def address(text: str, key: bytes) -> str:
     """An IPv4 address as one 32-bit number."""
     value = int.from_bytes(bytes(map(int, text.split("."))))
@@ -164,8 +170,9 @@ KINDS = (
     Kind("secret", re.compile("[0-9a-f]{32}"), re.compile(r"\b([0-9a-f]{32,64})\b"), secret),
     Kind("address", re.compile(r"\d\.\d"), re.compile(
         rf"(?<![\d.])({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)", re.A), address),
+    Kind("social", re.compile(r"\d-\d\d-\d"), re.compile(r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])", re.A), social),
     Kind("card", re.compile(r"\d{4}"), re.compile(r"(?<!\d)(\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?!\d)", re.A), card),
-    Kind("phone", re.compile(r"\d{3}"), re.compile(
+    Kind("phone", re.compile(r"\d{3}|\+\d"), re.compile(
         r"(?<![\w+])(\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)", re.A), phone),
     Kind("person", re.compile(r"\b(?:M[rs]|Mrs|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Señora?)\b"), re.compile(
         rf"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Mlle|Sra?|Señora?)\b\.? ({_NAME}(?: {_NAME})?)"), person),
@@ -201,9 +208,11 @@ def entities(text: str) -> list[Entity]:
     found: list[Entity] = []
     for kind in KINDS:
         if kind.hint.search(text):
+            ends = [0, *(e.end for e in found)]
+            starts = [e.start for e in found]
             found += [Entity(*m.span(1), kind) for m in kind.pattern.finditer(text)
-                      if not any(e.start < m.end(1) and m.start(1) < e.end for e in found)]
-    found.sort(key=lambda e: e.start)
+                      if ends[bisect_left(starts, m.end(1))] <= m.start(1)]
+            found.sort(key=lambda e: e.start)
     return sorted([*found, *_mentions(text, found)], key=lambda e: e.start)
 
 

@@ -104,6 +104,16 @@ def test_each_licence_is_found_by_its_names():
     assert got == {notice: label for label, own in NOTICES.items() for notice in own}
 
 
+def test_licence_texts_are_known_by_their_sentences():
+    texts = {"Permission is hereby granted, free of charge, to any person obtaining a copy of this": "mit",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+             "is hereby granted": "isc",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+             "This is free and unencumbered software released into the public domain.": "unlicense",
+             "Permission is hereby granted to leave": "", "redistribution and use of land": ""}
+    assert {text: licences.scan(text)["labels"] for text in texts} == texts
+
+
 def test_leaks_equal_a_text_search(spark, frame, odd_rows):
     rnd = random.Random(4)
     items = [" ".join(f"w{rnd.randrange(900)}" for _ in range(rnd.randrange(6, 70))) for _ in range(60)]
@@ -188,6 +198,23 @@ def test_names_without_a_title_get_the_surrogate_of_the_titled_name(frame):
     assert got.text.endswith(", Bergen.") and got.n_entities == 7
 
 
+# Personal data below is made up for the test.
+def test_entities_never_overlap_and_equal_a_comparison_of_all_pairs():
+    parts = ["a.b@mail.example.com", "078-05-1120", "4111 1111 1111 1111", "555-123-4567", "10.1.2.3", "token=abcdef12",
+             "Mr Berg", "+47 12 34 56 78", "12-34-5678", "x"]
+    rnd = random.Random(6)
+    for _ in range(300):
+        text = rnd.choice([" ", ", ", "-"]).join(rnd.choices(parts, k=12))
+        want = []
+        for kind in surrogates.KINDS:
+            want += [m.span(1) for m in kind.pattern.finditer(text)
+                     if not any(a < m.end(1) and m.start(1) < b for a, b in want)]
+        got = [(e.start, e.end) for e in surrogates.entities(text)]
+        assert set(want) <= set(got) and all(a[1] <= b[0] for a, b in zip(got, got[1:]))
+    new, spans = surrogates.replaced("SSN 078-05-1120.", b"key")
+    assert [s["kind"] for s in spans] == ["social"] and new != "SSN 078-05-1120." and new[7] == new[10] == "-"
+
+
 def test_permutation_is_one_cycle_free_of_fixed_points():
     for size in (2, 3, 10, 97, 1000):
         moved = [surrogates.Permutation(b"k", "d", size)(i) for i in range(size)]
