@@ -18,6 +18,8 @@ from channelhouse.sources.tables import read_table, table_path
 SCHEMAS = {**schemas.PAGE_SCHEMAS, "channel_docs": schemas.CHANNEL_DOCS}
 BROKEN = "broken_lines"
 _MARK = "_broken"
+# Nearly all that is loaded is text, which this makes much smaller than the default does.
+PACKED = {"compression": "zstd"}
 
 
 def parsed(lines: DataFrame, schema: str) -> DataFrame:
@@ -37,9 +39,10 @@ def load_json_lines(spark: SparkSession, files: dict[str, str], tables_dir: str)
     broken = []
     for name, path in files.items():
         lines = parsed(spark.read.text(path), SCHEMAS[name])
-        (lines.where("not broken").select("row.*").drop(_MARK).write.parquet(table_path(tables_dir, name)))
+        lines.where("not broken").select("row.*").drop(_MARK).write.options(**PACKED).parquet(
+            table_path(tables_dir, name))
         broken.append(lines.where("broken").select(F.lit(name).alias("table_name"), F.col("value").alias("line")))
-    reduce(DataFrame.unionAll, broken).write.parquet(table_path(tables_dir, BROKEN))
+    reduce(DataFrame.unionAll, broken).write.options(**PACKED).parquet(table_path(tables_dir, BROKEN))
 
 
 def loaded_lines(spark: SparkSession, names: list[str], tables_dir: str) -> DataFrame:
